@@ -9,6 +9,7 @@ and return what they stored, read back.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace as _replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from barforge.operators import bars as B
 from barforge.operators import evaluation as E
 from barforge.operators import features as FE
 from barforge.operators import labels as L
+from barforge.operators import models as MD
 from barforge.operators import splits as S
 from barforge.plans import research as R
 from barforge.plans.load import LoadConfig, load_bars as run_load, minute_rows
@@ -26,6 +28,7 @@ from barforge.sources import candles as C
 from barforge.sources import ingest as I
 from barforge.sources import macro as M
 from barforge.sources import storage as ST
+from barforge.streaming import bars as SB
 
 log = logging.getLogger(__name__)
 
@@ -528,3 +531,107 @@ def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "future_return",
     )
     return E.backtest_summary(rows, CFG.evaluation)
+
+
+# --- models -------------------------------------------------------------------
+
+TRAIN_CFG = MD.TrainConfig()
+
+
+def _training_inputs(spark: SparkSession, data_dir: str):
+    lab, folds = _folds(spark, data_dir)
+    folds = cut_lineage(folds)
+    assembled = cut_lineage(S.assemble_features(lab, R.feature_names(CFG)))
+    return lab, folds, assembled
+
+
+def _tuned(spark: SparkSession, lab: DataFrame, folds: DataFrame, assembled: DataFrame, cfg: MD.TrainConfig = TRAIN_CFG):
+    """Tune boosting once per symbol and strategy on the first fold; record every trial."""
+    trials = MD.tune_boosting(spark, assembled, S.tuning_holdout(lab, folds), cfg)
+    trials = cut_lineage(trials)
+    trials.write.mode("overwrite").parquet(f"{fresh_path(spark, 'tuning')}/trials")
+    best = MD.best_trials(trials)
+    return best, MD.params_by_pair(best)
+
+
+def _single_model(model: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        lab, folds, assembled = _training_inputs(spark, data_dir)
+        tuned = _tuned(spark, lab, folds, assembled)[1] if model == "gradient_boosting" else None
+        preds = MD.walk_forward(spark, assembled, lab, folds, _replace(TRAIN_CFG, models=(model,)), tuned)
+        return preds.drop("future_return")
+
+    run.__name__ = model
+    run.__doc__ = f"Walk-forward predictions of {model.replace('_', ' ')} on every fold's test rows."
+    return run
+
+
+logistic_regression = _single_model("logistic_regression")
+random_forest = _single_model("random_forest")
+gradient_boosting = _single_model("gradient_boosting")
+
+
+def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best boosted-tree parameters per symbol and strategy from a seeded search on the first fold."""
+    lab, folds, assembled = _training_inputs(spark, data_dir)
+    return _tuned(spark, lab, folds, assembled)[0]
+
+
+def train_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune once per strategy, train the three models on every fold, refit on all rows; return fold predictions."""
+    lab, folds, assembled = _training_inputs(spark, data_dir)
+    _, tuned = _tuned(spark, lab, folds, assembled)
+    preds = cut_lineage(MD.walk_forward(spark, assembled, lab, folds, TRAIN_CFG, tuned))
+    out = fresh_path(spark, "walk-forward")
+    E.classification_metrics(preds).select(*E.GROUP, "accuracy", "f1_macro").write.mode("overwrite").parquet(f"{out}/fold_scores")
+    MD.final_refit(spark, assembled, lab, folds, f"{out}/models", TRAIN_CFG, tuned).write.mode("overwrite").parquet(f"{out}/refits")
+    return preds
+
+
+def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One model per symbol, strategy and model refitted on all labelled rows; lists the saved models."""
+    lab, folds, assembled = _training_inputs(spark, data_dir)
+    _, tuned = _tuned(spark, lab, folds, assembled)
+    return MD.final_refit(spark, assembled, lab, folds, f"{fresh_path(spark, 'refit')}/models", TRAIN_CFG, tuned)
+
+
+def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction classes (-1, 0, 1) of every labelled row from every refitted model."""
+    lab, folds, assembled = _training_inputs(spark, data_dir)
+    _, tuned = _tuned(spark, lab, folds, assembled)
+    refits = cut_lineage(MD.final_refit(spark, assembled, lab, folds, f"{fresh_path(spark, 'refit')}/models", TRAIN_CFG, tuned))
+    return MD.predict_labels(spark, refits, assembled)
+
+
+def run_research(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole research job: load, features, labels, walk-forward training, refit, evaluation and reports.
+
+    Returns the model summary; bars, reports, curves, trials and models are written
+    under one output folder.
+    """
+    t = _tables(spark, data_dir)
+    out = fresh_path(spark, "research")
+    loaded = run_load(spark, t.candles, t.day_files, t.instruments, out_dir=f"{out}/bars")
+    lab = R.labelled(loaded.bars, CFG)
+    folds = cut_lineage(R.folds(lab, CFG))
+    assembled = cut_lineage(S.assemble_features(lab, R.feature_names(CFG)))
+    trials = cut_lineage(MD.tune_boosting(spark, assembled, S.tuning_holdout(lab, folds), TRAIN_CFG))
+    trials.write.mode("overwrite").parquet(f"{out}/trials")
+    tuned = MD.params_by_pair(MD.best_trials(trials))
+    preds = cut_lineage(MD.walk_forward(spark, assembled, lab, folds, TRAIN_CFG, tuned))
+    preds.write.mode("overwrite").parquet(f"{out}/predictions")
+    MD.final_refit(spark, assembled, lab, folds, f"{out}/models", TRAIN_CFG, tuned).write.mode("overwrite").parquet(f"{out}/refits")
+    return evaluate_predictions(spark, preds, CFG.evaluation, out_dir=f"{out}/evaluation")
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def stream_m5_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-minute bars built by a streaming query over the candle feed (late and repeated messages tolerated)."""
+    return SB.stream_m5_bars(spark, _tables(spark, data_dir).path("minute_candles"))
+
+
+def stream_breakout_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donchian breakout flags on the streamed 5-minute bars."""
+    return SB.stream_breakout_signals(spark, _tables(spark, data_dir).path("minute_candles"))

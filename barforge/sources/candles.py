@@ -191,3 +191,82 @@ def arrival_lateness(candles: DataFrame) -> DataFrame:
         F.count_if(F.col("_delay") > F.lit(86_400 * 1_000_000)).alias("late_1d"),
         F.floor(F.max("_delay") / F.lit(1_000_000)).cast("long").alias("max_delay_s"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw ``minute_candles`` table, used by the tests.
+
+# Parsed open time per distinct message; the offset form '+HH:MM' is applied by hand.
+PARSED_CANDLES_SQL = r"""
+WITH msg AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY candle_id ORDER BY received_at) AS rn
+        FROM minute_candles
+    ) WHERE rn = 1
+), txt AS (
+    SELECT *, trim(open_time, ' ') AS t FROM msg
+)
+SELECT txt.* EXCLUDE (rn, t),
+       upper(trim(symbol, ' ')) AS sym,
+       CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?')
+            THEN try_strptime(replace(substr(t, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S')
+                 - CASE WHEN length(t) = 25
+                        THEN (CASE WHEN substr(t, 20, 1) = '+' THEN 1 ELSE -1 END)
+                             * (to_hours(CAST(substr(t, 21, 2) AS INTEGER)) + to_minutes(CAST(substr(t, 24, 2) AS INTEGER)))
+                        ELSE INTERVAL 0 SECOND END
+       END AS ts
+FROM txt
+"""
+
+PARSE_TIMESTAMPS_SQL = f"""
+WITH p AS ({PARSED_CANDLES_SQL})
+SELECT candle_id, ts, CASE WHEN ts IS NULL THEN 0 ELSE 1 END AS valid,
+       CAST(timezone('Europe/Berlin', timezone('UTC', ts)) AS TIMESTAMP) AS local_ts
+FROM p
+"""
+
+VALIDATE_CANDLES_SQL = f"""
+WITH p AS ({PARSED_CANDLES_SQL})
+SELECT candle_id, sym AS symbol, ts,
+       CASE WHEN ts IS NULL THEN 'bad_time'
+            WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing_price'
+            WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'bad_price'
+            WHEN high < low OR high < open OR high < close OR low > open OR low > close THEN 'bad_range'
+            WHEN volume IS NULL THEN 'missing_volume'
+       END AS reason
+FROM p
+"""
+
+DEDUP_BARS_SQL = f"""
+WITH p AS ({PARSED_CANDLES_SQL})
+SELECT symbol, ts, candle_id, open, high, low, close, volume FROM (
+    SELECT sym AS symbol, ts, candle_id, open, high, low, close, volume,
+           row_number() OVER (PARTITION BY sym, ts ORDER BY received_at, candle_id) AS r
+    FROM p WHERE ts IS NOT NULL
+) WHERE r = 1
+"""
+
+CLEAN_CANDLES_SQL = f"""
+WITH p AS ({PARSED_CANDLES_SQL})
+SELECT symbol, ts AS timestamp, open, high, low, close, volume, candle_id FROM (
+    SELECT sym AS symbol, ts, open, high, low, close, coalesce(volume, 0) AS volume, candle_id,
+           row_number() OVER (PARTITION BY sym, ts ORDER BY received_at, candle_id) AS r
+    FROM p
+    WHERE ts IS NOT NULL AND open > 0 AND high > 0 AND low > 0 AND close > 0
+) WHERE r = 1
+"""
+
+ARRIVAL_LATENESS_SQL = f"""
+WITH p AS ({PARSED_CANDLES_SQL}),
+d AS (
+    SELECT sym AS symbol, ts,
+           epoch_us(received_at) - epoch_us(ts) - 60000000 AS delay_us,
+           received_at > min(received_at) OVER (PARTITION BY sym, ts) AS resent
+    FROM p WHERE ts IS NOT NULL
+)
+SELECT symbol, count(*) AS candles, count(*) FILTER (WHERE resent) AS resent,
+       count(*) FILTER (WHERE delay_us > 3600000000) AS late_1h,
+       count(*) FILTER (WHERE delay_us > 86400000000) AS late_1d,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_s
+FROM d GROUP BY symbol
+"""

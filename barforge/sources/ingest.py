@@ -76,3 +76,44 @@ def load_progress(ingest_log: DataFrame) -> DataFrame:
         F.max(F.when(ok, F.col("trade_date"))).alias("last_done_day"),
         F.sum("_a.rows_loaded").cast("long").alias("rows_loaded"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``day_files`` and ``ingest_log``, used by the tests.
+
+PENDING_DAYS_SQL = r"""
+WITH files AS (
+    SELECT upper(trim(regexp_extract(path, '([^/]+)/(\d{4}-\d{2}-\d{2})\.bi5$', 1), ' ')) AS symbol,
+           try_cast(regexp_extract(path, '([^/]+)/(\d{4}-\d{2}-\d{2})\.bi5$', 2) AS DATE) AS day
+    FROM day_files
+), span AS (
+    SELECT symbol, min(day) AS first_day, max(day) AS last_day
+    FROM files WHERE day IS NOT NULL AND symbol <> '' GROUP BY symbol
+), candidates AS (
+    SELECT symbol, CAST(unnest(generate_series(first_day, make_date(year(last_day), 12, 31), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM span
+), done AS (
+    SELECT DISTINCT upper(trim(symbol, ' ')) AS symbol, trade_date AS day
+    FROM ingest_log WHERE status IN ('ok', 'empty', 'corrupt') AND finished_at IS NOT NULL
+)
+SELECT c.symbol, c.day FROM candidates c ANTI JOIN done d ON c.symbol = d.symbol AND c.day = d.day
+"""
+
+LOAD_PROGRESS_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT upper(trim(symbol, ' ')) AS sym, trade_date, status, finished_at, rows_loaded,
+               row_number() OVER (PARTITION BY upper(trim(symbol, ' ')), trade_date ORDER BY started_at DESC, log_id DESC) AS r
+        FROM ingest_log
+    ) WHERE r = 1
+), s AS (
+    SELECT *, finished_at IS NULL OR status = 'running' AS running FROM latest
+)
+SELECT sym AS symbol,
+       count(*) FILTER (WHERE NOT running AND status IN ('ok', 'empty')) AS days_ok,
+       count(*) FILTER (WHERE NOT running AND status IN ('corrupt', 'failed')) AS days_bad,
+       count(*) FILTER (WHERE running) AS days_running,
+       max(trade_date) FILTER (WHERE NOT running AND status IN ('ok', 'empty')) AS last_done_day,
+       CAST(sum(rows_loaded) AS BIGINT) AS rows_loaded
+FROM s GROUP BY sym
+"""

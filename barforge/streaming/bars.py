@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barforge.functions.columns import MICROS_PER_DAY, MICROS_PER_MINUTE, bucket_start, micros
-from barforge.session import fresh_path, ship_package
-from barforge.sources.candles import CANDLE_SCHEMA, parse_open_time, valid_prices
 from barforge.functions.columns import clean_symbol
+from barforge.session import fresh_path, is_directory, ship_package
+from barforge.sources.candles import CANDLE_SCHEMA, parse_open_time, valid_prices
 
 BUCKET_MICROS = 5 * MICROS_PER_MINUTE
 ALLOWED_LATENESS_MICROS = MICROS_PER_DAY
@@ -61,14 +61,18 @@ UPDATE_SCHEMA = T.StructType(
     ]
 )
 
-STATE_FIELDS = [f.name for f in STATE_SCHEMA.fields]
-
-
 def candle_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker candles as a stream of Parquet files under ``path`` (declared schema)."""
+    """Broker candles as a stream of Parquet files under ``path`` (declared schema).
+
+    ``path`` is a folder that receives candle files; a single file is streamed
+    by watching its folder for that file name.
+    """
     reader = spark.readStream.schema(CANDLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not is_directory(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
@@ -109,7 +113,8 @@ def _bar_state_fn(allowed_lateness_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        frames = [b[["ts_us", "recv_us", "candle_id", "open", "high", "low", "close", "volume"]] for b in batches]
+        cols = ["ts_us", "recv_us", "candle_id", "open", "high", "low", "close", "volume"]
+        frames = [b[cols] for b in batches if len(b)]
         if state.exists:
             s = state.get
             frames.append(
@@ -126,9 +131,9 @@ def _bar_state_fn(allowed_lateness_us: int):
                     }
                 )
             )
-        rows = pd.concat(frames, ignore_index=True)
-        if rows.empty:
+        if not frames:
             return
+        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
         # First received candle per minute (then the smallest id); repeats of a message tie and collapse.
         rows = rows.sort_values(["ts_us", "recv_us", "candle_id"], kind="stable").drop_duplicates("ts_us", keep="first")
         state.update(
