@@ -77,8 +77,12 @@ def kept_features(bar_table: DataFrame, cfg: ResearchConfig = ResearchConfig())
 
 
 def labelled(bar_table: DataFrame, cfg: ResearchConfig = ResearchConfig(), materialise: bool = True) -> DataFrame:
-    """Kept feature rows with targets, sample weight and ``row_index`` (checkpointed)."""
-    out = L.label_rows(kept_features(bar_table, cfg), cfg.labels)
+    """Kept feature rows with targets, sample weight and ``row_index`` (checkpointed).
+
+    The kept feature table is materialised first: numbering its rows reads it
+    twice (per-day counts and the rows themselves).
+    """
+    out = L.label_rows(cut_lineage(kept_features(bar_table, cfg)), cfg.labels)
     return cut_lineage(out) if materialise else out
 
 
