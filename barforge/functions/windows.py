@@ -72,6 +72,37 @@ def with_row_index(
     )
 
 
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a table that is usually small: broadcast it when its row count is at most ``max_rows``.
+
+    The count is checked first (the small side is cached for it), so the big
+    side is never shuffled for a small lookup, and a larger table falls back
+    to a shuffled join.
+    """
+    small = small.cache()
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on=on, how=how)
+    return big.join(small, on=on, how=how)
+
+
+def with_grid_index(df: DataFrame, keys: Sequence[str], ts: str, step_micros: int, out: str = IDX) -> DataFrame:
+    """Add ``out`` = slots since the series' first timestamp, for rows known to fill a regular grid.
+
+    Bars from the load fill every slot from their first to their last, so a
+    row's position is arithmetic and needs no shuffle: only the per-series
+    first timestamp (one row per series) is joined back.
+    """
+    keys = list(keys)
+    first = df.groupBy(*keys).agg(F.min(ts).alias("_grid_first"))
+    joined = join_small(df, first, keys)
+    return joined.withColumn(
+        out, F.floor((micros(ts) - micros("_grid_first")) / F.lit(step_micros)).cast("long")
+    ).drop("_grid_first")
+
+
 def blocked(
     df: DataFrame,
     idx: str = IDX,

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.functions.columns import div, finite, flag, round_sig
+from barforge.functions.columns import div, finite, flag, interval_micros, round_sig
 from barforge.session import cut_lineage, ship_package
 from barforge.functions.windows import (
     BLOCK,
@@ -45,6 +45,7 @@ from barforge.functions.windows import (
     preceding,
     series_window,
     trailing,
+    with_grid_index,
     with_row_index,
 )
 
@@ -69,6 +70,9 @@ class FeatureConfig:
     macd_signal_span: int = 9
     block_rows: int = DEFAULT_BLOCK_ROWS
     key: str = "symbol"
+    # Set when the bars fill every slot of this timeframe (as stored bars do):
+    # row positions are then computed from the time, without a shuffle.
+    grid: str | None = None
 
     def __post_init__(self) -> None:
         if any(h <= 0 for h in self.horizons):
@@ -109,7 +113,10 @@ def _decay_rows(span: int, tolerance: float = 1e-24) -> int:
 def prepare(bars: DataFrame, cfg: FeatureConfig, before: int | None = None, after: int = 0) -> DataFrame:
     """Number each symbol's bars and lay them out in blocks with a halo."""
     halo = cfg.lookback if before is None else before
-    numbered = with_row_index(bars, [cfg.key], ["timestamp"])
+    if cfg.grid:
+        numbered = with_grid_index(bars, [cfg.key], "timestamp", interval_micros(cfg.grid))
+    else:
+        numbered = with_row_index(bars, [cfg.key], ["timestamp"])
     return blocked(numbered, before=halo, after=after, block_rows=cfg.block_rows)
 
 

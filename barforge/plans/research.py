@@ -59,7 +59,8 @@ class Tables:
 @dataclass(frozen=True)
 class ResearchConfig:
     load: LoadConfig = field(default_factory=LoadConfig)
-    features: FE.FeatureConfig = field(default_factory=FE.FeatureConfig)
+    # Bars from the load fill every 5-minute slot, so feature row positions are arithmetic.
+    features: FE.FeatureConfig = field(default_factory=lambda: FE.FeatureConfig(grid="M5"))
     labels: L.LabelConfig = field(default_factory=L.LabelConfig)
     splits: S.SplitConfig = field(default_factory=S.SplitConfig)
     evaluation: E.EvalConfig = field(default_factory=E.EvalConfig)

@@ -6,11 +6,13 @@ without gap filling. A candle that arrives more than ``allowed_lateness``
 after the end of its bucket (by ``received_at``) is ignored; every other one
 counts, and a repeated message counts once.
 
-State is kept per (symbol, bucket) in ``applyInPandasWithState``: the
-first-received candle of each minute of the bucket (at most a handful of
-rows). The watermark runs on ``received_at``; once it passes a bucket's end
-plus the allowed lateness, no candle can still count for that bucket and its
-state is dropped, so state stays bounded however long the stream runs.
+State is kept per (symbol, UTC day) in ``applyInPandasWithState``: the
+first-received candle of each instant of that day (at most 1,440 minutes).
+One call handles a whole day of a symbol with numpy, and emits the buckets
+that received candles in the micro-batch. The watermark runs on
+``received_at``; once it passes a day's end plus the allowed lateness, no
+candle can still count for that day and its state is dropped, so state stays
+bounded however long the stream runs.
 
 Each micro-batch's updated bars are written by ``foreachBatch`` to a folder
 named by the batch id (overwritten on replay), so a restart from the
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,56 +112,47 @@ def counted_candles(stream: DataFrame, allowed_lateness_us: int = ALLOWED_LATENE
 
 def _bar_state_fn(allowed_lateness_us: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol, bucket_us = key
+        symbol, day_us = key
         if state.hasTimedOut:
             state.remove()
             return
         cols = ["ts_us", "recv_us", "candle_id", "open", "high", "low", "close", "volume"]
-        frames = [b[cols] for b in batches if len(b)]
-        if state.exists:
-            s = state.get
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "ts_us": list(s[0]),
-                        "recv_us": list(s[1]),
-                        "candle_id": list(s[2]),
-                        "open": list(s[3]),
-                        "high": list(s[4]),
-                        "low": list(s[5]),
-                        "close": list(s[6]),
-                        "volume": list(s[7]),
-                    }
-                )
-            )
-        if not frames:
+        fresh = [b[cols] for b in batches if len(b)]
+        if not fresh:
             return
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        # First received candle per minute (then the smallest id); repeats of a message tie and collapse.
-        rows = rows.sort_values(["ts_us", "recv_us", "candle_id"], kind="stable").drop_duplicates("ts_us", keep="first")
-        state.update(
-            (
-                rows["ts_us"].astype("int64").tolist(),
-                rows["recv_us"].astype("int64").tolist(),
-                rows["candle_id"].astype("int64").tolist(),
-                rows["open"].astype("float64").tolist(),
-                rows["high"].astype("float64").tolist(),
-                rows["low"].astype("float64").tolist(),
-                rows["close"].astype("float64").tolist(),
-                rows["volume"].astype("int64").tolist(),
-            )
-        )
-        expires_ms = (int(bucket_us) + BUCKET_MICROS + allowed_lateness_us) // 1000 + 1
+        new = pd.concat(fresh, ignore_index=True) if len(fresh) > 1 else fresh[0]
+        arrays = [new[c].to_numpy() for c in cols]
+        touched = np.unique(new["ts_us"].to_numpy() - new["ts_us"].to_numpy() % BUCKET_MICROS)
+        if state.exists:
+            kept = state.get
+            arrays = [np.concatenate([a, np.asarray(k, dtype=a.dtype)]) for a, k in zip(arrays, kept)]
+        ts, recv, cid = arrays[0], arrays[1], arrays[2]
+        # First received candle per instant (then the smallest id); repeats of a message collapse.
+        order = np.lexsort((cid, recv, ts))
+        ts_sorted = ts[order]
+        first = np.ones(len(order), dtype=bool)
+        first[1:] = ts_sorted[1:] != ts_sorted[:-1]
+        pick = order[first]
+        ts, recv, cid, o, h, lo, c, v = (a[pick] for a in arrays)
+        state.update(tuple(a.tolist() for a in (ts, recv, cid, o, h, lo, c, v)))
+        expires_ms = (int(day_us) + MICROS_PER_DAY + allowed_lateness_us) // 1000 + 1
         state.setTimeoutTimestamp(max(expires_ms, state.getCurrentWatermarkMs() + 1))
+        bucket = ts - ts % BUCKET_MICROS
+        mask = np.isin(bucket, touched)
+        if not mask.any():
+            return
+        bucket, o, h, lo, c, v = bucket[mask], o[mask], h[mask], lo[mask], c[mask], v[mask]
+        starts = np.r_[0, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1]
+        ends = np.r_[starts[1:], len(bucket)]
         yield pd.DataFrame(
             {
-                "symbol": [symbol],
-                "bucket_us": [int(bucket_us)],
-                "open": [float(rows["open"].iloc[0])],
-                "high": [float(rows["high"].max())],
-                "low": [float(rows["low"].min())],
-                "close": [float(rows["close"].iloc[-1])],
-                "volume": [int(rows["volume"].sum())],
+                "symbol": [symbol] * len(starts),
+                "bucket_us": bucket[starts].astype("int64"),
+                "open": o[starts].astype("float64"),
+                "high": np.maximum.reduceat(h, starts).astype("float64"),
+                "low": np.minimum.reduceat(lo, starts).astype("float64"),
+                "close": c[ends - 1].astype("float64"),
+                "volume": np.add.reduceat(v, starts).astype("int64"),
             }
         )
 
@@ -171,7 +165,8 @@ def bar_updates(stream: DataFrame, allowed_lateness_us: int = ALLOWED_LATENESS_M
     counted = counted_candles(stream, allowed_lateness_us).withWatermark(
         "received_at", f"{allowed_lateness_us // 1_000_000} seconds"
     )
-    return counted.groupBy("symbol", "bucket_us").applyInPandasWithState(
+    keyed = counted.withColumn("day_us", F.col("ts_us") - F.pmod(F.col("ts_us"), F.lit(MICROS_PER_DAY)))
+    return keyed.groupBy("symbol", "day_us").applyInPandasWithState(
         _bar_state_fn(allowed_lateness_us),
         UPDATE_SCHEMA,
         STATE_SCHEMA,
