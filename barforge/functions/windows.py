@@ -30,7 +30,7 @@ BLOCK = "_block"
 CORE = "_core"
 IDX = "_idx"
 
-DEFAULT_BLOCK_ROWS = 100_000
+DEFAULT_BLOCK_ROWS = 20_000
 DAY_BUCKET_MICROS = MICROS_PER_DAY
 WEEK_MICROS = 7 * MICROS_PER_DAY
 
@@ -109,11 +109,18 @@ def blocked(
     before: int = 0,
     after: int = 0,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Assign rows to blocks of ``block_rows`` and add halo copies.
 
     Adds ``_block`` and ``_core`` (False on halo copies). ``before`` and
     ``after`` may not exceed ``block_rows``.
+
+    With ``keys`` the result is hash-partitioned by ``(keys, _block)`` into
+    ``spark.sql.shuffle.partitions`` partitions. The window work on blocks is
+    bound by CPU, not bytes: a partition count fixed by the parallelism keeps
+    adaptive execution from merging narrow blocks into a few tasks, and every
+    later window over ``(keys, _block)`` reuses this one shuffle.
     """
     if before > block_rows or after > block_rows:
         raise ValueError("halo larger than a block; raise block_rows")
@@ -135,6 +142,9 @@ def blocked(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if keys is not None:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        out = out.repartition(n, *[F.col(k) for k in keys], F.col(BLOCK))
     return out
 
 

@@ -117,7 +117,7 @@ def prepare(bars: DataFrame, cfg: FeatureConfig, before: int | None = None, afte
         numbered = with_grid_index(bars, [cfg.key], "timestamp", interval_micros(cfg.grid))
     else:
         numbered = with_row_index(bars, [cfg.key], ["timestamp"])
-    return blocked(numbered, before=halo, after=after, block_rows=cfg.block_rows)
+    return blocked(numbered, before=halo, after=after, block_rows=cfg.block_rows, keys=[cfg.key])
 
 
 def _w(cfg: FeatureConfig):
@@ -128,23 +128,26 @@ def _w(cfg: FeatureConfig):
 # Feature groups. Each takes a prepared frame and returns it with columns added.
 
 
-def add_returns(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def returns_columns(cfg: FeatureConfig) -> list[Column]:
     """``return`` and ``log_return`` from the previous bar's close (NULL unless both closes are positive)."""
     w = _w(cfg)
     prev = F.lag("close", 1).over(w)
     ok = (F.col("close") > 0) & (prev > 0)
-    return df.select(
-        "*",
+    return [
         F.when(ok, F.col("close") / prev - 1).alias("return"),
         F.when(ok, F.log(F.col("close")) - F.log(prev)).alias("log_return"),
-    )
+    ]
+
+
+def add_returns(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    return df.select("*", *returns_columns(cfg))
 
 
 def horizon_return_columns(cfg: FeatureConfig) -> list[str]:
     return [c for h in cfg.horizons for c in (f"return_{h}", f"log_return_{h}")]
 
 
-def add_horizon_returns(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def horizon_returns_columns(cfg: FeatureConfig) -> list[Column]:
     """``return_h`` and ``log_return_h`` from the close ``h`` bars earlier."""
     w = _w(cfg)
     cols = []
@@ -153,7 +156,11 @@ def add_horizon_returns(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
         ok = (F.col("close") > 0) & (prev > 0)
         cols.append(F.when(ok, F.col("close") / prev - 1).alias(f"return_{h}"))
         cols.append(F.when(ok, F.log(F.col("close")) - F.log(prev)).alias(f"log_return_{h}"))
-    return df.select("*", *cols)
+    return cols
+
+
+def add_horizon_returns(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    return df.select("*", *horizon_returns_columns(cfg))
 
 
 CANDLE_COLUMNS = [
@@ -195,7 +202,7 @@ def rolling_price_columns(cfg: FeatureConfig) -> list[str]:
     return [f"rolling_{s}_{n}" for n in cfg.rolling_windows for s in ("mean", "std", "min", "max")]
 
 
-def add_rolling_price_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def rolling_price_stats_columns(cfg: FeatureConfig) -> list[Column]:
     """Rolling mean, sample std, min and max of close over each window."""
     w = _w(cfg)
     c = F.col("close")
@@ -208,11 +215,15 @@ def add_rolling_price_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
             full_rows(F.min(c), c, fr, n).alias(f"rolling_min_{n}"),
             full_rows(F.max(c), c, fr, n).alias(f"rolling_max_{n}"),
         ]
-    return df.select("*", *cols)
+    return cols
 
 
-def add_rolling_return_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Rolling mean, sample std and z-score of ``return`` (needs :func:`add_returns`)."""
+def add_rolling_price_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    return df.select("*", *rolling_price_stats_columns(cfg))
+
+
+def rolling_return_stats_columns(cfg: FeatureConfig) -> list[Column]:
+    """Rolling mean and sample std of ``return`` (window part of :func:`add_rolling_return_stats`)."""
     w = _w(cfg)
     r = F.col("return")
     cols = []
@@ -222,51 +233,97 @@ def add_rolling_return_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
             full_rows(F.avg(r), r, fr, n).alias(f"return_mean_{n}"),
             full_rows(F.stddev_samp(r), r, fr, n).alias(f"return_std_{n}"),
         ]
-    out = df.select("*", *cols)
-    return out.select(
-        "*",
-        *[
-            div(r - F.col(f"return_mean_{n}"), F.nullif(F.col(f"return_std_{n}"), F.lit(0.0))).alias(
-                f"return_zscore_{n}"
-            )
-            for n in cfg.rolling_windows
-        ],
-    )
+    return cols
 
 
-def add_rolling_return_moments(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Bias-corrected rolling skewness (G1) and excess kurtosis (G2) of ``return``.
+def return_zscore_columns(cfg: FeatureConfig) -> list[Column]:
+    """``return_zscore_n`` from the rolling mean and std (NULL when the std is 0)."""
+    r = F.col("return")
+    return [
+        div(r - F.col(f"return_mean_{n}"), F.nullif(F.col(f"return_std_{n}"), F.lit(0.0))).alias(f"return_zscore_{n}")
+        for n in cfg.rolling_windows
+    ]
 
-    Spark's ``skewness`` / ``kurtosis`` are the population ratios g1, g2; the
-    sample forms are ``G1 = g1 sqrt(n(n-1)) / (n-2)`` and
-    ``G2 = ((n+1) g2 + 6)(n-1) / ((n-2)(n-3))``. A window of equal values gives
-    0 and -3 (Spark returns NULL there because the variance is 0).
+
+def add_rolling_return_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """Rolling mean, sample std and z-score of ``return`` (needs :func:`add_returns`)."""
+    return df.select("*", *rolling_return_stats_columns(cfg)).select("*", *return_zscore_columns(cfg))
+
+
+def moment_sum_columns(cfg: FeatureConfig) -> list[Column]:
+    """Per window: count, sums of the first four powers, min and max of ``return`` (window part of the moments).
+
+    Sums are the cheapest aggregates to slide over a frame; the central
+    moments follow from them in :func:`rolling_return_moments_columns`.
     """
     w = _w(cfg)
     r = F.col("return")
     cols = []
     for n in cfg.rolling_windows:
         fr = trailing(w, n)
-        complete = F.count(r).over(fr) == F.lit(n)
-        g1 = F.skewness(r).over(fr)
-        g2 = F.kurtosis(r).over(fr)
+        cols += [
+            F.count(r).over(fr).alias(f"_mc_{n}"),
+            F.sum(r).over(fr).alias(f"_m1_{n}"),
+            F.sum(r * r).over(fr).alias(f"_m2_{n}"),
+            F.sum(r * r * r).over(fr).alias(f"_m3_{n}"),
+            F.sum(r * r * r * r).over(fr).alias(f"_m4_{n}"),
+            F.min(r).over(fr).alias(f"_mlo_{n}"),
+            F.max(r).over(fr).alias(f"_mhi_{n}"),
+        ]
+    return cols
+
+
+def moment_sum_names(cfg: FeatureConfig) -> list[str]:
+    return [f"_m{k}_{n}" for n in cfg.rolling_windows for k in ("c", "1", "2", "3", "4", "lo", "hi")]
+
+
+def rolling_return_moments_columns(cfg: FeatureConfig) -> list[Column]:
+    """Bias-corrected rolling skewness (G1) and excess kurtosis (G2) of ``return``.
+
+    The population ratios g1 = m3 / m2^1.5 and g2 = m4 / m2^2 - 3 come from the
+    central moments of the window, expanded from the power sums of
+    :func:`moment_sum_columns` (returns have a mean far below their spread,
+    so the expansion loses no meaningful precision). The sample forms are
+    ``G1 = g1 sqrt(n(n-1)) / (n-2)`` and
+    ``G2 = ((n+1) g2 + 6)(n-1) / ((n-2)(n-3))``. A window of equal values
+    gives 0 and -3; a window with a missing value gives NULL.
+    """
+    cols = []
+    for n in cfg.rolling_windows:
+        cnt, lo, hi = F.col(f"_mc_{n}"), F.col(f"_mlo_{n}"), F.col(f"_mhi_{n}")
+        mu = F.col(f"_m1_{n}") / F.lit(float(n))
+        e2, e3, e4 = (F.col(f"_m{k}_{n}") / F.lit(float(n)) for k in (2, 3, 4))
+        m2 = e2 - mu * mu
+        m3 = e3 - F.lit(3.0) * mu * e2 + F.lit(2.0) * mu * mu * mu
+        m4 = e4 - F.lit(4.0) * mu * e3 + F.lit(6.0) * mu * mu * e2 - F.lit(3.0) * mu * mu * mu * mu
+        complete = cnt == F.lit(n)
+        flat = (hi == lo) | (m2 <= F.lit(0.0))
         if n >= 3:
-            skew = F.when(complete, F.coalesce(g1 * F.lit(math.sqrt(n * (n - 1)) / (n - 2)), F.lit(0.0)))
+            g1 = m3 / F.pow(m2, 1.5)
+            skew = F.when(complete, F.when(flat, F.lit(0.0)).otherwise(g1 * F.lit(math.sqrt(n * (n - 1)) / (n - 2))))
         else:
             skew = F.lit(None).cast("double")
         if n >= 4:
+            g2 = m4 / (m2 * m2) - F.lit(3.0)
             kurt = F.when(
                 complete,
-                F.coalesce(((F.lit(n + 1.0) * g2 + F.lit(6.0)) * F.lit((n - 1.0) / ((n - 2.0) * (n - 3.0)))), F.lit(-3.0)),
+                F.when(flat, F.lit(-3.0)).otherwise(
+                    (F.lit(n + 1.0) * g2 + F.lit(6.0)) * F.lit((n - 1.0) / ((n - 2.0) * (n - 3.0)))
+                ),
             )
         else:
             kurt = F.lit(None).cast("double")
         cols += [skew.alias(f"return_skew_{n}"), kurt.alias(f"return_kurt_{n}")]
-    return df.select("*", *cols)
+    return cols
 
 
-def add_rolling_volume_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Rolling mean, sample std and z-score of volume (z-score NULL when the std is 0)."""
+def add_rolling_return_moments(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    sums = df.select("*", *moment_sum_columns(cfg))
+    return sums.select("*", *rolling_return_moments_columns(cfg)).drop(*moment_sum_names(cfg))
+
+
+def rolling_volume_stats_columns(cfg: FeatureConfig) -> list[Column]:
+    """Rolling mean and sample std of volume (window part of :func:`add_rolling_volume_stats`)."""
     w = _w(cfg)
     v = F.col("volume").cast("double")
     cols = []
@@ -276,26 +333,31 @@ def add_rolling_volume_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
             full_rows(F.avg(v), v, fr, n).alias(f"volume_mean_{n}"),
             full_rows(F.stddev_samp(v), v, fr, n).alias(f"volume_std_{n}"),
         ]
-    out = df.select("*", *cols)
-    return out.select(
-        "*",
-        *[
-            div(v - F.col(f"volume_mean_{n}"), F.nullif(F.col(f"volume_std_{n}"), F.lit(0.0))).alias(
-                f"volume_zscore_{n}"
-            )
-            for n in cfg.rolling_windows
-        ],
-    )
+    return cols
 
 
-def add_realized_volatility(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def volume_zscore_columns(cfg: FeatureConfig) -> list[Column]:
+    v = F.col("volume").cast("double")
+    return [
+        div(v - F.col(f"volume_mean_{n}"), F.nullif(F.col(f"volume_std_{n}"), F.lit(0.0))).alias(f"volume_zscore_{n}")
+        for n in cfg.rolling_windows
+    ]
+
+
+def add_rolling_volume_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """Rolling mean, sample std and z-score of volume (z-score NULL when the std is 0)."""
+    return df.select("*", *rolling_volume_stats_columns(cfg)).select("*", *volume_zscore_columns(cfg))
+
+
+def realized_volatility_columns(cfg: FeatureConfig) -> list[Column]:
     """``volatility_n``: rolling sample std of ``log_return`` (not annualised)."""
     w = _w(cfg)
     lr = F.col("log_return")
-    return df.select(
-        "*",
-        *[full_rows(F.stddev_samp(lr), lr, trailing(w, n), n).alias(f"volatility_{n}") for n in cfg.volatility_windows],
-    )
+    return [full_rows(F.stddev_samp(lr), lr, trailing(w, n), n).alias(f"volatility_{n}") for n in cfg.volatility_windows]
+
+
+def add_realized_volatility(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    return df.select("*", *realized_volatility_columns(cfg))
 
 
 def true_range(w) -> Column:
@@ -310,26 +372,34 @@ def add_true_range(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
     return df.select("*", true_range(_w(cfg)).alias("true_range"))
 
 
-def add_atr(df: DataFrame, cfg: FeatureConfig, window: int | None = None, name: str = "atr") -> DataFrame:
-    """Simple rolling mean of ``true_range`` (needs :func:`add_true_range`); not Wilder smoothing."""
+def atr_column(cfg: FeatureConfig, window: int | None = None, name: str = "atr") -> Column:
+    """Simple rolling mean of ``true_range``; not Wilder smoothing."""
     n = window or cfg.atr_window
     tr = F.col("true_range")
-    return df.select("*", full_rows(F.avg(tr), tr, trailing(_w(cfg), n), n).alias(name))
+    return full_rows(F.avg(tr), tr, trailing(_w(cfg), n), n).alias(name)
 
 
-def add_parkinson(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def add_atr(df: DataFrame, cfg: FeatureConfig, window: int | None = None, name: str = "atr") -> DataFrame:
+    """Add :func:`atr_column` (needs :func:`add_true_range`)."""
+    return df.select("*", atr_column(cfg, window, name))
+
+
+def parkinson_column(cfg: FeatureConfig) -> Column:
     """``sqrt(mean(ln(high/low)^2 / (4 ln 2)))`` over ``atr_window`` bars; a term needs positive high and low."""
     n = cfg.atr_window
     term = F.when((F.col("high") > 0) & (F.col("low") > 0), F.pow(F.log(F.col("high") / F.col("low")), 2) / F.lit(4.0 * math.log(2.0)))
-    t = df.select("*", term.alias("_pk_term"))
-    return t.select("*", F.sqrt(full_rows(F.avg("_pk_term"), F.col("_pk_term"), trailing(_w(cfg), n), n)).alias("parkinson_vol")).drop("_pk_term")
+    return F.sqrt(full_rows(F.avg(term), term, trailing(_w(cfg), n), n)).alias("parkinson_vol")
+
+
+def add_parkinson(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    return df.select("*", parkinson_column(cfg))
 
 
 def lag_columns(cfg: FeatureConfig) -> list[str]:
     return [c for k in cfg.lag_windows for c in (f"return_lag_{k}", f"log_return_lag_{k}", f"volume_lag_{k}")]
 
 
-def add_lags(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def lags_columns(cfg: FeatureConfig) -> list[Column]:
     """``return_lag_k``, ``log_return_lag_k``, ``volume_lag_k``: values ``k`` bars earlier."""
     w = _w(cfg)
     cols = []
@@ -339,7 +409,11 @@ def add_lags(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
             F.lag("log_return", k).over(w).alias(f"log_return_lag_{k}"),
             F.lag("volume", k).over(w).alias(f"volume_lag_{k}"),
         ]
-    return df.select("*", *cols)
+    return cols
+
+
+def add_lags(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    return df.select("*", *lags_columns(cfg))
 
 
 CALENDAR_COLUMNS = ["hour", "minute", "day_of_week", "is_weekend"]
@@ -374,25 +448,26 @@ def add_calendar(df: DataFrame, cfg: FeatureConfig | None = None) -> DataFrame:
     return df.select("*", *calendar_columns(), *session_columns())
 
 
-def add_regime_inputs(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def regime_input_columns(cfg: FeatureConfig) -> list[Column]:
     """``_vol`` and ``_trend``: rolling std and mean of ``log_return`` over the regime window."""
     n = cfg.regime_window
     lr = F.col("log_return")
     fr = trailing(_w(cfg), n)
-    return df.select(
-        "*",
+    return [
         full_rows(F.stddev_samp(lr), lr, fr, n).alias("_vol"),
         full_rows(F.avg(lr), lr, fr, n).alias("_trend"),
-    )
+    ]
 
 
-def add_regimes(df: DataFrame, cfg: FeatureConfig, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """``vol_regime`` and ``trend_regime``: 0 below the low rolling quantile, 2 above the high one, else 1.
+def add_regime_inputs(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    return df.select("*", *regime_input_columns(cfg))
+
+
+def regime_quantile_columns(cfg: FeatureConfig, exact: bool = True, accuracy: int = 10_000) -> list[Column]:
+    """Low and high rolling quantiles of ``_vol`` and ``_trend`` over the last ``regime_window`` values.
 
-    The quantiles interpolate linearly over the last ``regime_window`` values
-    and are NULL unless all are present; a NULL anywhere gives class 1.
-    Comparisons use values rounded to 12 significant digits so ties are stable.
-    ``exact=False`` uses ``percentile_approx`` for very long series.
+    The quantiles interpolate linearly and are NULL unless all values are
+    present. ``exact=False`` uses ``percentile_approx`` for very long series.
     """
     n = cfg.regime_window
     lo_q, hi_q = cfg.regime_quantiles
@@ -402,50 +477,61 @@ def add_regimes(df: DataFrame, cfg: FeatureConfig, exact: bool = True, accuracy:
         agg = F.percentile(F.col(c), F.lit(p)) if exact else F.percentile_approx(F.col(c), F.lit(p), accuracy)
         return full_rows(agg, F.col(c), fr, n)
 
-    with_q = df.select(
-        "*",
+    return [
         q("_vol", lo_q).alias("_vol_lo"),
         q("_vol", hi_q).alias("_vol_hi"),
         q("_trend", lo_q).alias("_trend_lo"),
         q("_trend", hi_q).alias("_trend_hi"),
-    )
+    ]
+
+
+def regime_columns() -> list[Column]:
+    """``vol_regime`` and ``trend_regime`` from the regime inputs and their quantiles.
+
+    0 below the low quantile, 2 above the high one, else 1; a NULL anywhere
+    gives class 1. Comparisons use values rounded to 12 significant digits so
+    ties are stable.
+    """
 
     def regime(v: str, lo: str, hi: str) -> Column:
         rv, rlo, rhi = round_sig(F.col(v), 12), round_sig(F.col(lo), 12), round_sig(F.col(hi), 12)
         return F.when(rv < rlo, F.lit(0)).when(rv > rhi, F.lit(2)).otherwise(F.lit(1)).cast("int")
 
-    return with_q.select(
-        "*",
+    return [
         regime("_vol", "_vol_lo", "_vol_hi").alias("vol_regime"),
         regime("_trend", "_trend_lo", "_trend_hi").alias("trend_regime"),
-    ).drop("_vol_lo", "_vol_hi", "_trend_lo", "_trend_hi")
+    ]
 
 
-def add_price_action(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Fair value gaps, order blocks and the Donchian channel with breakout flags.
+REGIME_QUANTILES = ["_vol_lo", "_vol_hi", "_trend_lo", "_trend_hi"]
 
-    ``bull_fvg``: the low two bars earlier is above this high and the candle
-    rises; ``bear_fvg``: the high two bars earlier is below this low and the
-    candle falls (a gap down with a rising candle is 'bull'). The swing levels
-    and the Donchian channel are the max high and min low of the previous
-    ``channel_window`` bars, NULL unless all exist.
-    """
+
+def add_regimes(df: DataFrame, cfg: FeatureConfig, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    """``vol_regime`` and ``trend_regime`` (needs :func:`add_regime_inputs`)."""
+    with_q = df.select("*", *regime_quantile_columns(cfg, exact, accuracy))
+    return with_q.select("*", *regime_columns()).drop(*REGIME_QUANTILES)
+
+
+def price_action_base_columns(cfg: FeatureConfig) -> list[Column]:
+    """Fair value gap flags and the channel of the previous ``channel_window`` bars (window part)."""
     w = _w(cfg)
     n = cfg.channel_window
     fr = preceding(w, n)
     hi = F.when((F.count("high").over(fr) == n), F.max("high").over(fr))
     lo = F.when((F.count("low").over(fr) == n), F.min("low").over(fr))
     low2, high2 = F.lag("low", 2).over(w), F.lag("high", 2).over(w)
-    base = df.select(
-        "*",
+    return [
         flag((low2 > F.col("high")) & (F.col("close") > F.col("open"))).alias("bull_fvg"),
         flag((high2 < F.col("low")) & (F.col("close") < F.col("open"))).alias("bear_fvg"),
         hi.alias("_channel_high"),
         lo.alias("_channel_low"),
-    )
+    ]
+
+
+def price_action_columns() -> list[Column]:
+    """Swing levels, order-block and breakout flags from the channel columns."""
     c = F.col("close")
-    return base.select(
-        "*",
+    return [
         F.col("_channel_high").alias("swing_high"),
         F.col("_channel_low").alias("swing_low"),
         flag(c >= F.col("_channel_low")).alias("in_bull_ob"),
@@ -454,24 +540,45 @@ def add_price_action(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
         F.col("_channel_low").alias("donchian_low"),
         flag(c > F.col("_channel_high")).alias("breakout_up"),
         flag(c < F.col("_channel_low")).alias("breakout_down"),
-    ).drop("_channel_high", "_channel_low")
+    ]
 
 
-def add_strong_breakout(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Breakouts while the ``strong_atr_window`` ATR exceeds its own rolling mean.
+def add_price_action(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """Fair value gaps, order blocks and the Donchian channel with breakout flags.
 
-    Needs ``_atr_strong`` (ATR over the fixed 14-bar window) and the breakout flags.
+    ``bull_fvg``: the low two bars earlier is above this high and the candle
+    rises; ``bear_fvg``: the high two bars earlier is below this low and the
+    candle falls (a gap down with a rising candle is 'bull'). The swing levels
+    and the Donchian channel are the max high and min low of the previous
+    ``channel_window`` bars, NULL unless all exist.
     """
+    base = df.select("*", *price_action_base_columns(cfg))
+    return base.select("*", *price_action_columns()).drop("_channel_high", "_channel_low")
+
+
+def strong_atr_mean_column(cfg: FeatureConfig) -> Column:
+    """``_atr_avg``: rolling mean of ``_atr_strong`` over ``strong_atr_mean_window`` bars."""
     m = cfg.strong_atr_mean_window
     a = F.col("_atr_strong")
-    avg = full_rows(F.avg(a), a, trailing(_w(cfg), m), m)
-    t = df.select("*", avg.alias("_atr_avg"))
+    return full_rows(F.avg(a), a, trailing(_w(cfg), m), m).alias("_atr_avg")
+
+
+def strong_breakout_columns() -> list[Column]:
+    """Breakout flags kept only while the ATR exceeds its rolling mean (12 significant digits)."""
     stronger = round_sig(F.col("_atr_strong"), 12) > round_sig(F.col("_atr_avg"), 12)
-    return t.select(
-        "*",
+    return [
         flag((F.col("breakout_up") == 1) & stronger).alias("strong_break_up"),
         flag((F.col("breakout_down") == 1) & stronger).alias("strong_break_down"),
-    ).drop("_atr_avg")
+    ]
+
+
+def add_strong_breakout(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """Breakouts while the ``strong_atr_window`` ATR exceeds its own rolling mean.
+
+    Needs ``_atr_strong`` (ATR over the fixed 14-bar window) and the breakout flags.
+    """
+    t = df.select("*", strong_atr_mean_column(cfg))
+    return t.select("*", *strong_breakout_columns()).drop("_atr_avg")
 
 
 # ---------------------------------------------------------------------------
@@ -608,28 +715,42 @@ def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_em
     """Every feature as a column, one row per bar, before dropping incomplete rows.
 
     Output: ``symbol, timestamp`` and :func:`feature_columns` in order.
+
+    The window features run in three window levels, grouped by what they read:
+    the bars themselves; the returns and true range of level one; the
+    rolling values of level two. Each level is one window operator over
+    ``(symbol, block)`` sharing the one shuffle and sort, so the wide rows are
+    buffered three times rather than once per feature group.
     """
     halo = max(cfg.lookback, cfg.ema_lookback if with_emas else 0)
     p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume"), cfg, before=halo)
     if with_emas:
         # Both branches (windows and averages) read the prepared bars; keep them once.
         p = cut_lineage(p)
-    f = add_returns(p, cfg)
-    f = f.select("*", *candle_shape_columns(), *calendar_columns(), *session_columns(), true_range(_w(cfg)).alias("true_range"))
-    f = add_horizon_returns(f, cfg)
-    f = add_rolling_price_stats(f, cfg)
-    f = add_rolling_volume_stats(f, cfg)
-    f = add_price_action(f, cfg)
-    f = add_rolling_return_stats(f, cfg)
-    f = add_rolling_return_moments(f, cfg)
-    f = add_realized_volatility(f, cfg)
-    f = add_atr(f, cfg)
-    f = add_atr(f, cfg, window=cfg.strong_atr_window, name="_atr_strong")
-    f = add_parkinson(f, cfg)
-    f = add_lags(f, cfg)
-    f = add_regime_inputs(f, cfg)
-    f = add_regimes(f, cfg)
-    f = add_strong_breakout(f, cfg)
+    level1 = p.select(
+        "*",
+        *returns_columns(cfg),
+        true_range(_w(cfg)).alias("true_range"),
+        *horizon_returns_columns(cfg),
+        *rolling_price_stats_columns(cfg),
+        *rolling_volume_stats_columns(cfg),
+        *price_action_base_columns(cfg),
+        parkinson_column(cfg),
+    ).select("*", *candle_shape_columns(), *calendar_columns(), *session_columns(), *volume_zscore_columns(cfg), *price_action_columns())
+    level2 = level1.select(
+        "*",
+        *rolling_return_stats_columns(cfg),
+        *moment_sum_columns(cfg),
+        *realized_volatility_columns(cfg),
+        atr_column(cfg),
+        atr_column(cfg, window=cfg.strong_atr_window, name="_atr_strong"),
+        *lags_columns(cfg),
+        *regime_input_columns(cfg),
+    ).select("*", *return_zscore_columns(cfg), *rolling_return_moments_columns(cfg)).drop(*moment_sum_names(cfg))
+    level3 = level2.select("*", *regime_quantile_columns(cfg), strong_atr_mean_column(cfg)).select(
+        "*", *regime_columns(), *strong_breakout_columns()
+    )
+    f = level3
     if with_emas:
         f = f.join(ema_table(p, cfg), on=[cfg.key, BLOCK, IDX], how="left")
         f = f.withColumn("trend_dir", trend_direction(F.col("ema_fast"), F.col("ema_slow")))

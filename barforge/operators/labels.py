@@ -89,7 +89,7 @@ def with_forward_returns(rows: DataFrame, cfg: LabelConfig, before: int = 0) ->
     can add more window columns before :func:`core_rows`.
     """
     numbered = with_row_index(rows, [cfg.key], ["timestamp"])
-    p = blocked(numbered, before=before, after=cfg.horizon, block_rows=cfg.block_rows)
+    p = blocked(numbered, before=before, after=cfg.horizon, block_rows=cfg.block_rows, keys=[cfg.key])
     w = series_window(cfg.key)
     nxt = F.lead("close", cfg.horizon).over(w)
     ok = (F.col("close") > 0) & (nxt > 0)
