@@ -642,6 +642,39 @@ def ema_table(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
     )
 
 
+def _ema_passthrough_group(cfg: FeatureConfig, columns: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    spans = (cfg.ema_fast_span, cfg.ema_slow_span, cfg.macd_signal_span)
+    columns = list(columns)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(IDX, kind="stable").reset_index(drop=True)
+        x = pdf["close"].astype("float64").to_numpy()
+        fast = _ema(x, spans[0])
+        slow = _ema(x, spans[1])
+        macd = fast - slow
+        signal = _ema(macd, spans[2])
+        out = pdf[columns].copy()
+        out["ema_fast"] = fast
+        out["ema_slow"] = slow
+        out["macd"] = macd
+        out["macd_signal"] = signal
+        out["macd_hist"] = macd - signal
+        return out
+
+    return run
+
+
+def with_ema_columns(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """The prepared rows with the EMA family added, grouped by the blocks they are partitioned by.
+
+    Grouping by ``(symbol, block)`` matches the partitioning of the prepared
+    frame, so no shuffle is added and later windows over the blocks reuse it.
+    """
+    ship_package()
+    schema = T.StructType([*prepared.schema.fields, *[T.StructField(c, T.DoubleType()) for c in EMA_COLUMNS]])
+    return prepared.groupBy(cfg.key, BLOCK).applyInPandas(_ema_passthrough_group(cfg, prepared.columns), schema)
+
+
 def add_emas(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
     """Join the EMA family onto a prepared frame by (symbol, block, row)."""
     return prepared.join(ema_table(prepared, cfg), on=[cfg.key, BLOCK, IDX], how="left")
@@ -719,14 +752,14 @@ def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_em
     The window features run in three window levels, grouped by what they read:
     the bars themselves; the returns and true range of level one; the
     rolling values of level two. Each level is one window operator over
-    ``(symbol, block)`` sharing the one shuffle and sort, so the wide rows are
-    buffered three times rather than once per feature group.
+    ``(symbol, block)``; the exponential averages run first, per block in the
+    same partitioning, so the whole table takes the one shuffle of
+    :func:`prepare`.
     """
     halo = max(cfg.lookback, cfg.ema_lookback if with_emas else 0)
     p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume"), cfg, before=halo)
     if with_emas:
-        # Both branches (windows and averages) read the prepared bars; keep them once.
-        p = cut_lineage(p)
+        p = with_ema_columns(p, cfg)
     level1 = p.select(
         "*",
         *returns_columns(cfg),
@@ -752,7 +785,6 @@ def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_em
     )
     f = level3
     if with_emas:
-        f = f.join(ema_table(p, cfg), on=[cfg.key, BLOCK, IDX], how="left")
         f = f.withColumn("trend_dir", trend_direction(F.col("ema_fast"), F.col("ema_slow")))
     cols = [c for c in feature_columns(cfg) if with_emas or c not in EMA_COLUMNS + ["trend_dir"]]
     return core_rows(f).select(cfg.key, "timestamp", *cols)

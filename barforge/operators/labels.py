@@ -171,7 +171,22 @@ def label_rows(kept: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataFrame:
     The last ``horizon`` rows of each symbol, which have no future close, are
     dropped. ``row_index`` numbers the remaining rows from 0 in time order (the
     dropped rows are the last ones, so the numbering is unchanged by the drop).
+
+    The targets are computed on the few columns they read and joined back on
+    ``(symbol, timestamp)``, so the wide feature rows are shuffled once.
     """
+    k = [cfg.key, "timestamp"]
+    needed = ["close", "bull_fvg", "bear_fvg", "breakout_up", "breakout_down"]
+    if cfg.use_context and cfg.apply_trend_veto:
+        needed.append("trend_dir")
+    if cfg.use_context and cfg.macro_column:
+        needed.append(cfg.macro_column)
+    narrow = kept.select(*k, *[c for c in dict.fromkeys(needed) if c in kept.columns])
+    targets = _targets(narrow, cfg).select(*k, IDX, *TARGET_COLUMNS)
+    return kept.join(targets, on=k, how="inner").withColumnRenamed(IDX, "row_index")
+
+
+def _targets(kept: DataFrame, cfg: LabelConfig) -> DataFrame:
     before = cfg.trend_window - 1 if cfg.apply_trend_veto else 0
     f = with_forward_returns(kept, cfg, before=before)
     label = direction_label(F.col("future_return"), cfg.threshold)
@@ -187,8 +202,7 @@ def label_rows(kept: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataFrame:
                 F.col("sample_weight")
             ),
         )
-    out = core_rows(f).filter(F.col("future_return").isNotNull())
-    return out.withColumnRenamed(IDX, "row_index")
+    return core_rows(f).filter(F.col("future_return").isNotNull())
 
 
 def label_distribution(labelled: DataFrame, key: str = "symbol") -> DataFrame:

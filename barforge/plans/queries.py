@@ -203,11 +203,17 @@ def scan_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long feature table of bars complete in all 220 features, written and read back."""
-    long_form = FE.build_features(_bars(spark, data_dir), CFG.features)
+    """The feature table of bars complete in all 220 features, written and read back in long form.
+
+    The table is stored wide (one Parquet column per feature): a reader of a
+    few features reads only their columns, and the write needs no sort by
+    feature. The long form is derived from the stored table.
+    """
+    cols = FE.feature_columns(CFG.features)
+    wide = FE.kept_wide_features(_bars(spark, data_dir), CFG.features)
     path = fresh_path(spark, "features")
-    long_form.write.mode("overwrite").partitionBy("feature").parquet(path)
-    return spark.read.parquet(path).select("symbol", "timestamp", "feature", "position", "value")
+    wide.write.mode("overwrite").parquet(path)
+    return FE.to_long(spark.read.parquet(path), cols, CFG.features.key)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
