@@ -265,3 +265,21 @@ def test_moment_example_window():
     assert kurt_g2(w) == pytest.approx(3.152, abs=1e-6)
     assert quantile7(w, 0.2) == pytest.approx(1.8)
     assert quantile7(w, 0.8) == pytest.approx(5.2)
+
+
+def test_moments_of_constant_and_gapped_return_windows(spark):
+    # Doubling closes give a return of exactly 1.0 on every bar: a constant
+    # nonzero window, whose skew is 0 and excess kurtosis -3. A missing close
+    # leaves the windows that reach its returns NULL.
+    closes = [1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0, None, 128.0, 256.0, 512.0, 1024.0, 2048.0, 4096.0]
+    bars = spark.createDataFrame(
+        [("S", dt.datetime(2024, 1, 8) + dt.timedelta(minutes=5 * i), c, c, c, c, 1) for i, c in enumerate(closes)],
+        "symbol string, timestamp timestamp, open double, high double, low double, close double, volume long",
+    )
+    got = FE.rolling_return_moments(bars, FE.FeatureConfig(rolling_windows=(5,))).orderBy("timestamp").collect()
+    skew = [r["return_skew_5"] for r in got]
+    kurt = [r["return_kurt_5"] for r in got]
+    # Returns exist from bar 1; bars 7 and 8 have none (missing close), so the
+    # first complete windows end at bars 5 and 6, then again from bar 13.
+    assert skew == [None] * 5 + [0.0, 0.0] + [None] * 6 + [0.0]
+    assert kurt == [None] * 5 + [-3.0, -3.0] + [None] * 6 + [-3.0]
