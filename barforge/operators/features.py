@@ -967,6 +967,31 @@ def strong_breakout(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> Da
     return _single(bars, cfg, steps, ["strong_break_up", "strong_break_down"], before=before)
 
 
+SESSIONS = ("asia", "europe", "us")
+
+
+def session_return_stats(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Per symbol and trading session: bars with a return, their mean and sample std.
+
+    A sanity check of the session flags: sessions overlap (Europe and US share
+    13:00-15:00 UTC), so a bar counts in every session it falls in. Returns
+    are those of :func:`returns`; bars without one are not counted. The
+    aggregation combines map-side, so a hot symbol adds no skewed shuffle.
+    """
+    r = returns(bars, cfg).select(cfg.key, "timestamp", "return", *session_columns())
+    parts = ", ".join(f"'{s}', session_{s}" for s in SESSIONS)
+    flagged = r.select(cfg.key, "return", F.expr(f"stack({len(SESSIONS)}, {parts}) AS (session, in_session)"))
+    return (
+        flagged.filter((F.col("in_session") == 1) & F.col("return").isNotNull())
+        .groupBy(cfg.key, "session")
+        .agg(
+            F.count(F.lit(1)).alias("bars"),
+            F.avg("return").alias("mean_return"),
+            F.stddev_samp("return").alias("std_return"),
+        )
+    )
+
+
 def macro_correlation(attached: DataFrame, cfg: FeatureConfig = FeatureConfig(), series: Sequence[str] = MACRO_SERIES) -> DataFrame:
     """Rolling correlation of close with each macro level attached to the bars (see ``attach_macro``)."""
     cols = [f"{s}_close" for s in series]

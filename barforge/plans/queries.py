@@ -233,6 +233,11 @@ def candle_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.candle_shape(_bars(spark, data_dir, False), CFG.features)
 
 
+def session_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation of 5-minute returns per symbol and trading session (Asia, Europe, US)."""
+    return FE.session_return_stats(_bars(spark, data_dir), CFG.features)
+
+
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.rolling_price_stats(_bars(spark, data_dir, False), CFG.features)
 

@@ -283,3 +283,25 @@ def test_moments_of_constant_and_gapped_return_windows(spark):
     # first complete windows end at bars 5 and 6, then again from bar 13.
     assert skew == [None] * 5 + [0.0, 0.0] + [None] * 6 + [0.0]
     assert kurt == [None] * 5 + [-3.0, -3.0] + [None] * 6 + [-3.0]
+
+
+def test_session_returns_match_brute_force(spark, bars_pdf):
+    got = FE.session_return_stats(spark.createDataFrame(bars_pdf)).toPandas()
+    rows = []
+    for sym, g in bars_pdf.groupby("symbol"):
+        g = g.sort_values("timestamp")
+        c = g["close"].to_numpy()
+        r = np.full(len(c), np.nan)
+        ok = (c[1:] > 0) & (c[:-1] > 0)
+        r[1:][ok] = c[1:][ok] / c[:-1][ok] - 1
+        hour = pd.to_datetime(g["timestamp"]).dt.hour.to_numpy()
+        for name, lo, hi in (("asia", 0, 7), ("europe", 7, 15), ("us", 13, 21)):
+            v = r[(hour >= lo) & (hour < hi) & ~np.isnan(r)]
+            if len(v):
+                rows.append((sym, name, len(v), v.mean(), v.std(ddof=1) if len(v) > 1 else np.nan))
+    want = pd.DataFrame(rows, columns=["symbol", "session", "bars", "mean_return", "std_return"])
+    g = got.sort_values(["symbol", "session"]).reset_index(drop=True)
+    w = want.sort_values(["symbol", "session"]).reset_index(drop=True)
+    assert list(g["bars"]) == list(w["bars"])
+    assert np.allclose(g["mean_return"], w["mean_return"], rtol=1e-9, atol=1e-15)
+    assert np.allclose(g["std_return"].astype(float), w["std_return"], rtol=1e-9, atol=1e-15, equal_nan=True)
