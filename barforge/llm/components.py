@@ -15,6 +15,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Most rows of a table that each executor gets whole.
+BROADCAST_ROWS = 500_000
+
+
+def join_stored(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join that moves no row of ``big`` while the stored table ``small`` has few narrow rows."""
+    return big.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every node of ``edges`` (columns ``a`` and ``b``) the smallest node that it reaches.
 

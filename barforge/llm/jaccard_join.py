@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.components import connected_components, stored
+from barforge.llm.components import connected_components, join_stored, stored
 from barforge.llm.wordhash import chunks, mix, word_hashes
 
 #: Places in the table of counts by which shingles are ordered.
@@ -37,7 +37,7 @@ PLACES = 1 << 20
 #: Parts in which tasks send their counts.
 PARTS = 64
 #: Documents of a cluster that are compared with each other, or with another block, in one step.
-BLOCK = 512
+BLOCK = 1024
 STEP = np.uint64(0xD6E8FEB86659FD93)
 #: Cost of comparing two whole sets, in postings read.
 VERIFY_COST = 32
@@ -189,12 +189,15 @@ def _links(ids: np.ndarray, side: np.ndarray, found: np.ndarray, starts: np.ndar
             continue
         own = sets.codes[sets.starts[i] : sets.starts[i + 1]]
         marked[own] = True
-        for j in np.flatnonzero(other):
+        candidates = np.flatnonzero(other)
+        if len(candidates) > len(ids) // 8:
+            both = np.add.reduceat(marked[sets.codes], sets.starts[:-1], dtype=np.int64)[candidates]
+        else:
+            both = np.array([np.count_nonzero(marked[sets.codes[sets.starts[j] : sets.starts[j + 1]]]) for j in candidates])
+        for j in candidates[100 * both >= percent * (sets.sizes[i] + sets.sizes[candidates] - both)]:
             if root[j] != root[i]:
-                both = np.count_nonzero(marked[sets.codes[sets.starts[j] : sets.starts[j + 1]]])
-                if 100 * both >= percent * (sets.sizes[i] + sets.sizes[j] - both):
-                    out.append((ids[i], ids[j]))
-                    root[root == root[j]] = root[i]
+                out.append((ids[i], ids[j]))
+                root[root == root[j]] = root[i]
         marked[own] = False
     return out
 
@@ -210,19 +213,25 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     sets = stored(_sets(source, words, percent), "shingle-sets")
     full = sets.where("n > 0 and id is not null")
-    classes = stored(full.groupBy("content").agg(F.min("id").alias("node"), F.min_by("prefix", "id").alias("prefix")), "text-classes")
-
-    postings = classes.select("node", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    near = postings.join(shared, "shingle").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = stored(connected_components(near), "clusters")
+    classes = full.groupBy("content").agg(F.min("id").alias("node"))
+    own = stored(full.select("id", "content").join(classes, "content").select("id", "node"), "text-classes")
+
+    postings = full.select("id", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
+    shared = stored(shared.select("shingle", "hub"), "shared-shingles")
+    near = join_stored(postings, shared, ["shingle"]).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    # Ids whose every text another id stands for need no comparison.
+    leading = own.groupBy("id").agg(F.max(F.col("id") == F.col("node")).alias("leads")).where("leads")
+    clusters = connected_components(near).join(leading.select(F.col("id").alias("node")), "node", "left_semi")
+    clusters = stored(clusters, "clusters")
 
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), "blocks")
-    members = clusters.join(blocks, "component").select("node", "component", "blocks", mine.alias("mine"))
+    members = clusters.join(blocks, "component").select(F.col("node").alias("id"), "component", "blocks", mine.alias("mine"))
+    members = stored(members, "cluster-blocks")
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("mine", o).alias("i"), F.greatest("mine", o).alias("j"))))
     compared = (
-        source.join(members, source["id"] == members["node"])
+        join_stored(source, members, ["id"])
         .select("id", "text", "component", "mine", pair.alias("p"))
         .select("id", "text", "component", "p.i", "p.j", (F.col("mine") == F.col("p.j")).alias("side"))
         .repartition("component", "i", "j")
@@ -246,7 +255,6 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*links)], names=["a", "b"])
 
     links = compared.mapInArrow(compare, f"a {kind}, b {kind}")
-    copies = full.join(classes.select("content", "node"), "content").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(links.union(copies)).withColumnRenamed("node", "id")
+    groups = connected_components(links.union(own)).withColumnRenamed("node", "id")
     component = F.when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
     return sets.join(groups, "id", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"))
