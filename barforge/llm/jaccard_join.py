@@ -6,12 +6,13 @@ intersection of their sets has at least ``percent`` hundredths of the union, and
 a group is what links connect. The join goes from cheap to exact:
 
 1. Texts with the same words form one class, so copies are compared once.
-2. Two sets that link share one of the first ``n - ceil(n * percent / 100) + 1``
-   shingles in any common order. With rare shingles first, few others do.
-   Documents connected by such shared shingles form a cluster.
-3. Within a cluster every document lengthens its prefix by as many shingles as
-   its estimated cost of candidates advises, and a pair must share as many more
-   before the sets are compared in full. Large clusters are compared block by
+2. Shingles have one common order, rare ones first. Two sets that link share one
+   of their first ``n - ceil(n * percent / 100) + 1`` shingles, and two if both
+   prefixes are one longer, and so on. Each document lengthens its prefix as far
+   as the estimated cost of its candidates advises, and a pair must share as many
+   more. Documents connected by such pairs form a cluster.
+3. Within a cluster prefixes are chosen anew by what is common there, and pairs
+   that share enough are compared in full. Large clusters are compared block by
    block in separate tasks, which send on the links that connect something new.
 
 Rarity comes from a table of counts of fixed size, summed over all documents;
@@ -40,7 +41,9 @@ PARTS = 64
 BLOCK = 1024
 STEP = np.uint64(0xD6E8FEB86659FD93)
 #: Cost of comparing two whole sets, in postings read.
-VERIFY_COST = 32
+VERIFY_COST = 8
+#: A shingle that more documents have in their prefix connects them without counting pairs.
+FEW = 32
 
 
 def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +61,7 @@ def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _rarity(docs: DataFrame, words: int) -> np.ndarray:
-    """For each place of the table, the number of binary digits of its count over all shingles."""
+    """For each place of the table its count over all shingles, in 32,768 steps at most."""
 
     def count(batches):
         table = np.zeros(PLACES, np.int64)
@@ -70,21 +73,22 @@ def _rarity(docs: DataFrame, words: int) -> np.ndarray:
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         table = sum(np.frombuffer(x, np.int64) for x in rows["counts"])
-        digits = np.ceil(np.log2(table + 1)).astype(np.uint8)
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "digits": [digits.tobytes()]})
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [table.tobytes()]})
 
     counts = docs.select("text").mapInArrow(count, "part int, counts binary")
-    rows = counts.groupBy("part").applyInPandas(add, "part int, digits binary").collect()  # a megabyte in all
-    table = np.zeros((PARTS, PLACES // PARTS), np.uint8)
+    rows = counts.groupBy("part").applyInPandas(add, "part int, counts binary").collect()  # 8 megabytes in all
+    table = np.zeros((PARTS, PLACES // PARTS), np.int64)
     for r in rows:
-        table[r.part] = np.frombuffer(r.digits, np.uint8)
-    return table.ravel()
+        table[r.part] = np.frombuffer(r.counts, np.int64)
+    # Most places have about the average count, where steps must be fine; the few above 16 times that are equally common.
+    step = max(1, int(table.mean()) * 16 >> 15)
+    return np.minimum(table.ravel() // step, 2**15 - 1).astype(np.uint16)
 
 
 def _ordered(hashes: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Shingles as numbers that sort the rare ones first."""
-    digits = rarity[(hashes % np.uint64(PLACES)).astype(np.int64)].astype(np.int64)
-    return digits << 57 | (hashes >> np.uint64(7)).astype(np.int64)
+    common = rarity[(hashes % np.uint64(PLACES)).astype(np.int64)].astype(np.int64)
+    return common << 48 | (hashes >> np.uint64(16)).astype(np.int64)
 
 
 def _needed(sizes, percent: int):
@@ -92,6 +96,18 @@ def _needed(sizes, percent: int):
     return -(-sizes * percent // 100)
 
 
+def _matches(read: np.ndarray, base: int, needed: int) -> int:
+    """Shingles by which to lengthen a prefix of ``base``, so that finding and comparing candidates costs least.
+
+    ``read`` has the postings up to each shingle. Each candidate takes up as
+    many of them as a pair must share.
+    """
+    if not needed:
+        return 0
+    options = 1 << np.arange(needed.bit_length())
+    return int(options[np.argmin(read[base + options - 1] * (1 + VERIFY_COST / options))])
+
+
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """For each document its number of shingles, a digest of its words and its prefix."""
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, words))
@@ -102,19 +118,22 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for c in chunks(b):
                 found, starts, hashes, bounds = shingles(c.column("text"), words)
                 found = _ordered(found, rarity.value)
-                sizes, digests, prefixes = [], [], []
+                sizes, digests, prefixes, matches = [], [], [], []
                 for i in range(c.num_rows):
                     own = np.unique(found[starts[i] : starts[i + 1]])
                     sizes.append(len(own))
                     digests.append(hashlib.blake2b(hashes[bounds[i] : bounds[i + 1]].tobytes(), digest_size=16).digest())
-                    prefixes.append(own[: len(own) - _needed(len(own), percent) + 1])
+                    needed = _needed(len(own), percent)
+                    matches.append(_matches(np.cumsum(own >> 48), len(own) - needed, needed))
+                    prefixes.append(own[: len(own) - needed + matches[-1]])
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in prefixes])))
                 flat = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes)))
                 yield pa.RecordBatch.from_arrays(
-                    [c.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), flat], names=["id", "n", "content", "prefix"]
+                    [c.column("id"), pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), pa.array(digests, pa.binary()), flat],
+                    names=["id", "n", "matches", "content", "prefix"],
                 )
 
-    return docs.mapInArrow(describe, f"id {kind}, n long, content binary, prefix array<long>")
+    return docs.mapInArrow(describe, f"id {kind}, n long, matches int, content binary, prefix array<long>")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -202,6 +221,27 @@ def _links(ids: np.ndarray, side: np.ndarray, found: np.ndarray, starts: np.ndar
     return out
 
 
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a`` and ``b`` that connect all documents that may link."""
+    postings = sets.select("id", "n", "matches", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("id").alias("x"), F.max("id").alias("y")).where("x != y")
+    shared = stored(shared.select("shingle", "documents"), "shared-shingles")
+    postings = stored(join_stored(postings, shared, ["shingle"]), "shared-postings")
+
+    # Few documents have most shared shingles: each pair of them is counted.
+    a, b = (postings.where(F.col("documents") <= FEW).select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "matches"))) for x in "ab")
+    alike = f"id_a > id_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    pairs = a.join(b, "shingle").where(alike).groupBy("id_a", "id_b").agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
+    pairs = pairs.where("shared >= matches").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+    # Documents with a more common one meet at the first of about their size: sizes of sets that link are at most one step apart.
+    step = F.floor(F.log("n") / float(np.log(100 / percent)) if percent < 100 else F.col("n"))
+    common = postings.where(F.col("documents") > FEW).select("id", "shingle", F.explode(F.array(step, step + 1)).alias("size"))
+    first = common.groupBy("shingle", "size").agg(F.min("id").alias("hub"))
+    met = common.join(first, ["shingle", "size"]).where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    return pairs.union(met)
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row for each input row: the key, ``n_shingles`` and ``component_id``.
 
@@ -216,10 +256,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     classes = full.groupBy("content").agg(F.min("id").alias("node"))
     own = stored(full.select("id", "content").join(classes, "content").select("id", "node"), "text-classes")
 
-    postings = full.select("id", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
-    shared = stored(shared.select("shingle", "hub"), "shared-shingles")
-    near = join_stored(postings, shared, ["shingle"]).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    near = _candidates(full, percent)
     # Ids whose every text another id stands for need no comparison.
     leading = own.groupBy("id").agg(F.max(F.col("id") == F.col("node")).alias("leads")).where("leads")
     clusters = connected_components(near).join(leading.select(F.col("id").alias("node")), "node", "left_semi")
