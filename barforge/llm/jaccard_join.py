@@ -226,7 +226,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     postings = sets.select("id", "n", "matches", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("id").alias("x"), F.max("id").alias("y")).where("x != y")
     shared = stored(shared.select("shingle", "documents"), "shared-shingles")
-    postings = stored(join_stored(postings, shared, ["shingle"]), "shared-postings")
+    postings = stored(postings.join(shared, "shingle"), "shared-postings")
 
     # Few documents have most shared shingles: each pair of them is counted.
     a, b = (postings.where(F.col("documents") <= FEW).select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "matches"))) for x in "ab")
