@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.components import stored
+
 #: Documents packed together, on average.
 LOT = 8_000
 
@@ -92,6 +94,7 @@ def pack_documents(
     repeated rows are packed each.
     """
     items = docs.select(F.col(key).alias("key"), length.cast("long").alias("n"), F.xxhash64(source).alias("source"), F.xxhash64(group).alias("group")).where("n > 0")
+    items = stored(items, "lengths")
     lots = max(1, -(-items.count() // lot))
     items = items.withColumn("lot", F.pmod(F.xxhash64("key", "source", "group", F.lit(1)), F.lit(lots)).cast("int"))
     kind = items.schema["key"].dataType.simpleString()
