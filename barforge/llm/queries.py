@@ -61,9 +61,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityModel:
     """Train on the documents and labels whose ``doc_id`` fulfils ``learn``."""
-    labels = labels.where(learn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.where(learn).select("doc_id", "text").join(labels, "doc_id", "left")
-    return train_toxicity(texts, F.col("toxic") == 1)
+    return train_toxicity(docs.where(learn), labels.where(learn).select("doc_id", (F.col("toxic") == 1).alias("toxic")))
 
 
 def document_secrets(docs: DataFrame) -> DataFrame:

@@ -51,19 +51,6 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys % WEIGHTS, np.searchsorted(keys, np.arange(len(bounds)) * WEIGHTS)
 
 
-def _with_features(texts: DataFrame) -> DataFrame:
-    """Columns ``toxic`` and ``places``."""
-
-    def describe(batches):
-        for b in batches:
-            for c in chunks(b):
-                places, starts = _features(c.column("text"))
-                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(places, pa.int32()))
-                yield pa.RecordBatch.from_arrays([c.column("toxic"), lists], names=["toxic", "places"])
-
-    return texts.mapInArrow(describe, "toxic boolean, places array<int>")
-
-
 def _totals(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     sums = np.concatenate(([0.0], np.cumsum(values)))
     return sums[starts[1:]] - sums[starts[:-1]]
@@ -111,24 +98,35 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(weights, float(own[-1]), prior)
 
 
-def train_toxicity(texts: DataFrame, toxic: Column, text: str = "text", seed: int = 0) -> ToxicityModel:
-    """Fit on the texts for which ``toxic`` is true and on all others as unlabelled.
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> ToxicityModel:
+    """Fit on the texts that ``labels`` calls ``toxic`` and on all others as unlabelled.
 
-    ``toxic`` may be null where nothing is known. The prior is the share of true
-    among the known ones, kept within 1 and 50 hundredths. At most
-    ``MAX_POSITIVE`` and ``MAX_UNLABELLED`` texts are drawn for fitting. Without
-    any toxic text, every text scores the prior.
+    ``labels`` has the key and ``toxic``, true or false; a key that has both
+    counts as toxic. The prior is the share of toxic texts among labelled ones,
+    kept within 1 and 50 hundredths. Of all texts about ``MAX_POSITIVE`` and
+    ``MAX_UNLABELLED`` at most are drawn by a hash of their key, and only these
+    are read in full. Without any toxic text, every text scores below one half.
     """
-    rows = texts.select(toxic.cast("boolean").alias("toxic"), F.col(text).cast("string").alias("text"))
-    known = rows.agg(F.count("*").alias("n"), F.count("toxic").alias("known"), F.count_if("toxic").alias("toxic")).first()
-    prior = min(max(known["toxic"] / known["known"] if known["known"] else 0.0, 0.01), 0.5)
-    positive = F.coalesce("toxic", F.lit(False))
-    drawn = []
-    for which, there, most in ((positive, known["toxic"], MAX_POSITIVE), (~positive, known["n"] - known["toxic"], MAX_UNLABELLED)):
-        share = min(1.0, most / max(there, 1))
-        part = rows.where(which).where(F.rand(seed) < share) if share < 1 else rows.where(which)
-        drawn.append([np.asarray(r["places"], np.int64) for r in _with_features(part).select("places").toLocalIterator()])
-    return fit(*drawn, prior)
+    known = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    keys = docs.select(F.col(key).alias("key")).join(known, "key", "left")
+    counts = keys.agg(F.count("*").alias("all"), F.count("toxic").alias("known"), F.count_if("toxic").alias("toxic")).first()
+    prior = min(max(counts["toxic"] / counts["known"] if counts["known"] else 0.0, 0.01), 0.5)
+    toxic = F.coalesce("toxic", F.lit(False))
+    shares = MAX_POSITIVE / max(counts["toxic"], 1), MAX_UNLABELLED / max(counts["all"] - counts["toxic"], 1)
+    place = F.pmod(F.xxhash64("key", F.lit("drawn")), F.lit(1_000_000)) / 1_000_000
+    drawn = keys.select("key", toxic.alias("toxic")).where(place < F.when(F.col("toxic"), shares[0]).otherwise(shares[1])).distinct()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(F.broadcast(drawn), "key").select("toxic", "text")
+
+    def describe(batches):
+        for b in batches:
+            for c in chunks(b):
+                places, starts = _features(c.column("text"))
+                rows = [places[x:y].astype(np.int32).tobytes() for x, y in zip(starts[:-1], starts[1:])]
+                yield pa.RecordBatch.from_arrays([c.column("toxic"), pa.array(rows, pa.binary())], names=["toxic", "places"])
+
+    rows = texts.mapInArrow(describe, "toxic boolean, places binary").collect()
+    positive, unlabelled = ([np.frombuffer(r.places, np.int32) for r in rows if r.toxic == which] for which in (True, False))
+    return fit(positive, unlabelled, prior)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

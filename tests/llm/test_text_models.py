@@ -115,7 +115,7 @@ def test_toxicity_of_texts_not_trained_on(spark, docs, texts):
     # Made up: "rotten" stands for an insult, and only some texts with it are known to be toxic.
     rows = [(i, f"{texts[i % 60]} rotten {texts[(i * 7) % 60]}" if i % 5 == 0 else texts[i % 60], True if i % 10 == 0 else None if i % 3 else False) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
-    model = train_toxicity(table.where("doc_id < 400"), F.col("toxic"))
+    model = train_toxicity(table.where("doc_id < 400"), table.where("doc_id < 400 and toxic is not null").select("doc_id", "toxic"))
     scored = table.where("doc_id >= 400").select("doc_id", toxicity(F.col("text"), model).alias("score")).collect()
     assert sum((r.score >= 0.5) == (r.doc_id % 5 == 0) for r in scored) >= 0.95 * len(scored)
     assert all(0 <= r.score < 0.5 for r in docs.select(toxicity(F.col("text"), model).alias("score")).collect())
@@ -123,6 +123,6 @@ def test_toxicity_of_texts_not_trained_on(spark, docs, texts):
 
 def test_toxicity_without_toxic_texts(docs, no_docs):
     for table in (docs, no_docs):
-        model = train_toxicity(table, F.lit(None))
+        model = train_toxicity(table, table.select("doc_id", F.lit(None).cast("boolean").alias("toxic")))
         assert {r.score < 0.5 for r in docs.select(toxicity(F.col("text"), model).alias("score")).collect()} == {True}
     assert no_docs.select(toxicity(F.col("text"), model)).count() == 0
