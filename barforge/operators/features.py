@@ -12,7 +12,7 @@ time). The work is laid out for series of any length:
 4. the halo copies are dropped.
 
 The exponential averages are recurrences with unbounded memory. They run per
-(symbol, block) in ``applyInPandas`` with a longer halo (740 rows): the weight
+(symbol, block) in ``applyInPandas`` with a longer halo (966 rows): the weight
 of anything older is below ``1e-24`` of the value, far under double
 precision, and the first block of a symbol starts exactly at its first bar.
 

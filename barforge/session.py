@@ -35,14 +35,17 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    ``spark.checkpoint.dir`` when set; otherwise a folder under the SQL
-    warehouse, which is registered as the checkpoint folder so that
-    ``DataFrame.checkpoint`` works too.
+    ``spark.checkpoint.dir`` when set. Without it a cluster raises
+    ``ValueError``, and a local run takes a folder under the SQL warehouse, which
+    is registered as the checkpoint folder so that ``DataFrame.checkpoint`` works
+    too.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
         base = configured
     else:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         base = warehouse.rstrip("/") + "/_barforge_checkpoints"
     try:

@@ -51,25 +51,20 @@ def write_bar_parquet(
     """Write bars as Snappy Parquet partitioned by symbol and year.
 
     ``overwrite`` replaces only the partitions present in ``bars`` (dynamic
-    partition overwrite); ``append`` adds files. There is no repartition by the
-    partition columns: a hot symbol-year would then be written by one task.
-    Each task writes its own rows (the writer sorts them by partition), and
-    files are capped at ``max_records_per_file`` rows.
+    partition overwrite); ``append`` adds files. Rows are rebalanced by the
+    partition columns: small partitions come from one task each, and a large one
+    is split over several. Files are capped at ``max_records_per_file`` rows.
     """
-    spark = bars.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out = with_year(bars.select(*BAR_COLUMNS))
-        (
-            out.write.mode(mode)
-            .option("compression", "snappy")
-            .option("maxRecordsPerFile", max_records_per_file)
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        with_year(bars.select(*BAR_COLUMNS))
+        .hint("rebalance", *partition_by)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -85,8 +80,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_stored_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Read a partitioned bar table with its declared schema (``year`` included)."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    """Read a partitioned bar table with its declared schema: the bar columns, then ``year``."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*BAR_COLUMNS, "year")
 
 
 def scan_bars(spark: SparkSession, path: str) -> DataFrame:
