@@ -24,7 +24,7 @@ from barforge.functions.columns import (
     interval_micros,
     micros,
 )
-from barforge.functions.windows import carry_first, carry_last, time_bucket
+from barforge.functions.windows import carry_first, carry_last, join_small, time_bucket
 
 BAR_COLUMNS = ("symbol", "timestamp", "open", "high", "low", "close", "volume")
 PRICES = ("open", "high", "low", "close")
@@ -45,7 +45,7 @@ def source_fallback(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     p = bars_only(primary.withColumn("symbol", clean_symbol("symbol")))
     f = bars_only(fallback.withColumn("symbol", clean_symbol("symbol")))
     covered = p.select("symbol").distinct()
-    taken = f.join(covered, on="symbol", how="left_anti")
+    taken = join_small(f, covered, ["symbol"], "left_anti")
     return p.withColumn("source", F.lit("broker")).unionByName(taken.withColumn("source", F.lit("archive")))
 
 
@@ -58,7 +58,7 @@ def drop_off_grid(rows: DataFrame, step: str = "1 minute", keys: Sequence[str] =
     """Keep rows a whole number of ``step`` after their series' first timestamp (to the microsecond)."""
     step_us = interval_micros(step)
     first = rows.groupBy(*keys).agg(F.min("timestamp").alias("_first"))
-    kept = rows.join(first, on=list(keys), how="inner").filter(
+    kept = join_small(rows, first, list(keys)).filter(
         F.pmod(micros("timestamp") - micros("_first"), F.lit(step_us)) == 0
     )
     return kept.drop("_first")

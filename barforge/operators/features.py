@@ -11,10 +11,9 @@ time). The work is laid out for series of any length:
    few stacked ``select`` levels that share one shuffle and one sort;
 4. the halo copies are dropped.
 
-The exponential averages are recurrences with unbounded memory. They run per
-(symbol, block) in ``applyInPandas`` with a longer halo (966 rows): the weight
-of anything older is below ``1e-24`` of the value, far under double
-precision, and the first block of a symbol starts exactly at its first bar.
+The exponential averages are recurrences that never forget a bar. Every block
+ends in a linear function of the averages it starts from, so a small table with
+one row per block gives each block its exact start (:func:`with_ema_columns`).
 
 A rolling statistic over ``n`` bars is NULL unless all ``n`` bars exist and are
 non-null, as a trailing window of a fixed number of observations should be.
@@ -90,21 +89,6 @@ class FeatureConfig:
         horizons = max(self.horizons)
         return max(regime, rolling, lags, strong, horizons, self.channel_window + 1, self.macro_window + 1, 3)
 
-    @property
-    def ema_lookback(self) -> int:
-        """Rows after which an older value's weight in every average falls below 1e-24."""
-        rows = 0
-        for span in (self.ema_fast_span, self.ema_slow_span):
-            rows = max(rows, _decay_rows(span))
-        return rows + _decay_rows(self.macd_signal_span)
-
-
-def _decay_rows(span: int, tolerance: float = 1e-24) -> int:
-    decay = 1.0 - 2.0 / (span + 1.0)
-    if decay <= 0.0:
-        return 1
-    return int(math.ceil(math.log(tolerance) / math.log(decay)))
-
 
 # ---------------------------------------------------------------------------
 # Preparation
@@ -444,10 +428,6 @@ def session_columns() -> list[Column]:
     ]
 
 
-def add_calendar(df: DataFrame, cfg: FeatureConfig | None = None) -> DataFrame:
-    return df.select("*", *calendar_columns(), *session_columns())
-
-
 def regime_input_columns(cfg: FeatureConfig) -> list[Column]:
     """``_vol`` and ``_trend``: rolling std and mean of ``log_return`` over the regime window."""
     n = cfg.regime_window
@@ -473,16 +453,11 @@ def regime_quantile_columns(cfg: FeatureConfig, exact: bool = True, accuracy: in
     lo_q, hi_q = cfg.regime_quantiles
     fr = trailing(_w(cfg), n)
 
-    def q(c: str, p: float) -> Column:
-        agg = F.percentile(F.col(c), F.lit(p)) if exact else F.percentile_approx(F.col(c), F.lit(p), accuracy)
-        return full_rows(agg, F.col(c), fr, n)
+    def both(c: str) -> Column:
+        quantiles = F.percentile(c, [lo_q, hi_q]) if exact else F.percentile_approx(c, [lo_q, hi_q], accuracy)
+        return full_rows(quantiles, F.col(c), fr, n)
 
-    return [
-        q("_vol", lo_q).alias("_vol_lo"),
-        q("_vol", hi_q).alias("_vol_hi"),
-        q("_trend", lo_q).alias("_trend_lo"),
-        q("_trend", hi_q).alias("_trend_hi"),
-    ]
+    return [both("_vol").alias("_vol_range"), both("_trend").alias("_trend_range")]
 
 
 def regime_columns() -> list[Column]:
@@ -493,17 +468,17 @@ def regime_columns() -> list[Column]:
     ties are stable.
     """
 
-    def regime(v: str, lo: str, hi: str) -> Column:
-        rv, rlo, rhi = round_sig(F.col(v), 12), round_sig(F.col(lo), 12), round_sig(F.col(hi), 12)
+    def regime(v: str) -> Column:
+        rv, rlo, rhi = (round_sig(c, 12) for c in (F.col(v), F.col(f"{v}_range")[0], F.col(f"{v}_range")[1]))
         return F.when(rv < rlo, F.lit(0)).when(rv > rhi, F.lit(2)).otherwise(F.lit(1)).cast("int")
 
     return [
-        regime("_vol", "_vol_lo", "_vol_hi").alias("vol_regime"),
-        regime("_trend", "_trend_lo", "_trend_hi").alias("trend_regime"),
+        regime("_vol").alias("vol_regime"),
+        regime("_trend").alias("trend_regime"),
     ]
 
 
-REGIME_QUANTILES = ["_vol_lo", "_vol_hi", "_trend_lo", "_trend_hi"]
+REGIME_QUANTILES = ["_vol_range", "_trend_range"]
 
 
 def add_regimes(df: DataFrame, cfg: FeatureConfig, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
@@ -588,96 +563,71 @@ def add_strong_breakout(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
 EMA_COLUMNS = ["ema_fast", "ema_slow", "macd", "macd_signal", "macd_hist"]
 
 
-def _ema_schema(key: str, key_type: T.DataType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField(key, key_type),
-            T.StructField(BLOCK, T.LongType()),
-            T.StructField(IDX, T.LongType()),
-            *[T.StructField(c, T.DoubleType()) for c in EMA_COLUMNS],
-        ]
-    )
+def _ema(x: np.ndarray, span: int, start: float) -> np.ndarray:
+    """``y = (1-a) y_prev + a x`` with ``a = 2 / (span + 1)``, from ``start`` on; the first value itself where that is NaN."""
+    return pd.Series(np.concatenate(([start], x))).ewm(span=span, adjust=False, ignore_na=True).mean().to_numpy()[1:]
 
 
-def _ema_group(cfg: FeatureConfig) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    key = cfg.key
-    spans = (cfg.ema_fast_span, cfg.ema_slow_span, cfg.macd_signal_span)
+def _averages(x: np.ndarray, spans: Sequence[int], start: np.ndarray) -> np.ndarray:
+    """A row of ``EMA_COLUMNS`` per price; ``start`` has the fast and slow average and the signal before the first."""
+    fast, slow = _ema(x, spans[0], start[0]), _ema(x, spans[1], start[1])
+    signal = _ema(fast - slow, spans[2], start[2])
+    return np.column_stack([fast, slow, fast - slow, signal, fast - slow - signal])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(IDX, kind="stable")
-        x = pdf["close"].astype("float64")
-        fast = _ema(x.to_numpy(), spans[0])
-        slow = _ema(x.to_numpy(), spans[1])
-        macd = fast - slow
-        signal = _ema(macd, spans[2])
-        return pd.DataFrame(
-            {
-                key: pdf[key].to_numpy(),
-                BLOCK: pdf[BLOCK].to_numpy(),
-                IDX: pdf[IDX].to_numpy(),
-                "ema_fast": fast,
-                "ema_slow": slow,
-                "macd": macd,
-                "macd_signal": signal,
-                "macd_hist": macd - signal,
-            }
-        )
 
-    return run
+#: Places in ``EMA_COLUMNS`` of the averages that the next bar goes on from.
+EMA_STATE = [0, 1, 3]
 
 
-def _ema(x: np.ndarray, span: int) -> np.ndarray:
-    """``y0 = x0``, ``y = (1-a) y_prev + a x`` with ``a = 2 / (span + 1)``."""
-    return pd.Series(x).ewm(span=span, adjust=False).mean().to_numpy()
+def _block_starts(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """Per block, the averages of the bar before it (NaN before the first price): ``start``.
 
+    Each block sends where it ends when it starts anew, from zero, and from each
+    unit vector without prices; only these few numbers are read in order.
+    """
+    key = cfg.key
+    spans = (cfg.ema_fast_span, cfg.ema_slow_span, cfg.macd_signal_span)
+    keys = T.StructType([T.StructField(key, prepared.schema[key].dataType), T.StructField(BLOCK, T.LongType())])
 
-def ema_table(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Per prepared row (halo included): the averages, MACD line, signal and histogram."""
-    key_type = prepared.schema[cfg.key].dataType
-    ship_package()
-    return (
-        prepared.select(cfg.key, BLOCK, IDX, "close")
-        .groupBy(cfg.key, BLOCK)
-        .applyInPandas(_ema_group(cfg), _ema_schema(cfg.key, key_type))
-    )
+    def ends(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows.sort_values(IDX)["close"].to_numpy("float64")
+        runs = [(x, np.full(3, np.nan)), (x, np.zeros(3)), *((x * 0, unit) for unit in np.eye(3))]
+        found = np.concatenate([_averages(prices, spans, start)[-1, EMA_STATE] for prices, start in runs])
+        return rows[[key, BLOCK]].head(1).assign(ends=[found])
 
+    def starts(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, state, out = rows.sort_values(BLOCK), np.full(3, np.nan), []
+        for found in rows["ends"]:
+            out.append(state)
+            anew, from_zero, *units = np.reshape(found, (5, 3))
+            state = anew if np.isnan(state).any() else from_zero + state @ np.array(units)
+        return rows[[key, BLOCK]].assign(start=out)
 
-def _ema_passthrough_group(cfg: FeatureConfig, columns: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    spans = (cfg.ema_fast_span, cfg.ema_slow_span, cfg.macd_signal_span)
-    columns = list(columns)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(IDX, kind="stable").reset_index(drop=True)
-        x = pdf["close"].astype("float64").to_numpy()
-        fast = _ema(x, spans[0])
-        slow = _ema(x, spans[1])
-        macd = fast - slow
-        signal = _ema(macd, spans[2])
-        out = pdf[columns].copy()
-        out["ema_fast"] = fast
-        out["ema_slow"] = slow
-        out["macd"] = macd
-        out["macd_signal"] = signal
-        out["macd_hist"] = macd - signal
-        return out
-
-    return run
+    numbers = T.ArrayType(T.DoubleType())
+    blocks = prepared.filter(CORE).select(key, BLOCK, IDX, "close").groupBy(key, BLOCK).applyInPandas(ends, T.StructType(keys.fields + [T.StructField("ends", numbers)]))
+    return blocks.groupBy(key).applyInPandas(starts, T.StructType(keys.fields + [T.StructField("start", numbers)]))
 
 
 def with_ema_columns(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """The prepared rows with the EMA family added, grouped by the blocks they are partitioned by.
+    """The prepared rows with the EMA family added (NULL on halo copies).
 
-    Grouping by ``(symbol, block)`` matches the partitioning of the prepared
-    frame, so no shuffle is added and later windows over the blocks reuse it.
+    Every value depends on all earlier bars of the series, whatever the block
+    size. A bar without a close repeats the averages before it.
     """
     ship_package()
-    schema = T.StructType([*prepared.schema.fields, *[T.StructField(c, T.DoubleType()) for c in EMA_COLUMNS]])
-    return prepared.groupBy(cfg.key, BLOCK).applyInPandas(_ema_passthrough_group(cfg, prepared.columns), schema)
+    spans = (cfg.ema_fast_span, cfg.ema_slow_span, cfg.macd_signal_span)
 
+    def run(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(IDX, kind="stable", ignore_index=True)
+        core = rows[CORE].to_numpy(bool)
+        values = np.full((len(rows), len(EMA_COLUMNS)), np.nan)
+        if core.any():
+            values[core] = _averages(rows["close"].to_numpy("float64")[core], spans, start["start"].iloc[0])
+        return pd.concat([rows, pd.DataFrame(values, columns=EMA_COLUMNS)], axis=1)
 
-def add_emas(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Join the EMA family onto a prepared frame by (symbol, block, row)."""
-    return prepared.join(ema_table(prepared, cfg), on=[cfg.key, BLOCK, IDX], how="left")
+    schema = T.StructType([*prepared.schema.fields, *[T.StructField(c, T.DoubleType()) for c in EMA_COLUMNS]])
+    starts = _block_starts(prepared, cfg).groupBy(cfg.key, BLOCK)
+    return prepared.groupBy(cfg.key, BLOCK).cogroup(starts).applyInPandas(run, schema)
 
 
 def trend_direction(fast: Column, slow: Column) -> Column:
@@ -756,8 +706,7 @@ def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_em
     same partitioning, so the whole table takes the one shuffle of
     :func:`prepare`.
     """
-    halo = max(cfg.lookback, cfg.ema_lookback if with_emas else 0)
-    p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume"), cfg, before=halo)
+    p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume"), cfg)
     if with_emas:
         p = with_ema_columns(p, cfg)
     level1 = p.select(
@@ -926,10 +875,7 @@ def approx_volatility_regime(bars: DataFrame, cfg: FeatureConfig = FeatureConfig
 
 
 def _with_emas(bars: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    p = prepare(bars.select(cfg.key, "timestamp", "close"), cfg, before=cfg.ema_lookback)
-    e = ema_table(p, cfg).filter(F.col(BLOCK) == F.floor(F.col(IDX) / F.lit(cfg.block_rows)))
-    ts = p.filter(F.col(CORE)).select(cfg.key, IDX, "timestamp")
-    return e.join(ts, on=[cfg.key, IDX], how="inner")
+    return core_rows(with_ema_columns(prepare(bars.select(cfg.key, "timestamp", "close"), cfg, before=0), cfg))
 
 
 def ema(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:

@@ -17,12 +17,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators.bars import fill_gaps, resample_ohlcv, source_fallback
 from barforge.session import cut_lineage, fresh_path, path_exists
-from barforge.sources.archive import archive_minutes, decode_records, skipped_files
+from barforge.sources.archive import archive_minutes, decode_records
 from barforge.sources.candles import clean_candles
 from barforge.sources.storage import (
     BAR_COLUMNS,
@@ -49,6 +49,32 @@ def minute_rows(candles: DataFrame, day_files: DataFrame, instruments: DataFrame
     return source_fallback(clean_candles(candles), archive_minutes(decoded, instruments))
 
 
+def raw_bars(
+    candles: DataFrame,
+    day_files: DataFrame,
+    instruments: DataFrame | None,
+    cfg: LoadConfig = LoadConfig(),
+) -> DataFrame:
+    """Bars before gap filling, from the broker feed or else the archive, per symbol.
+
+    Both sources are resampled and stored first: candles are read once and
+    files decoded once, however often later steps read the bars.
+    """
+    files = Observation("archive files")
+    counts = [F.count_if((F.col("status") != "ok") | (F.col("record") == 0)).alias("files"), F.count_if(F.col("status") != "ok").alias("skipped")]
+    decoded = decode_records(day_files).observe(files, *counts)
+    broker = _stored(resample_ohlcv(clean_candles(candles), cfg.timeframe), "broker-bars")
+    archive = _stored(resample_ohlcv(archive_minutes(decoded, instruments), cfg.timeframe), "archive-bars")
+    log.info("archive files: %s", files.get)
+    return source_fallback(broker, archive).select(*BAR_COLUMNS)
+
+
+def _stored(bars: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(bars.sparkSession, name)
+    bars.write.parquet(path)
+    return bars.sparkSession.read.schema(bars.schema).parquet(path)
+
+
 def build_bars(
     candles: DataFrame,
     day_files: DataFrame,
@@ -56,7 +82,7 @@ def build_bars(
     cfg: LoadConfig = LoadConfig(),
 ) -> DataFrame:
     """Gap-filled bars (not stored): one row per symbol and slot from its first to its last bar."""
-    bars = resample_ohlcv(minute_rows(candles, day_files, instruments), cfg.timeframe)
+    bars = raw_bars(candles, day_files, instruments, cfg)
     return fill_gaps(bars, cfg.fill_method, cfg.timeframe).select(*BAR_COLUMNS)
 
 
@@ -83,12 +109,7 @@ def load_bars(
     out = out_dir or fresh_path(spark, "bars")
     parquet_path = f"{out}/bars.parquet"
     csv_path = f"{out}/bars.csv"
-    decoded = decode_records(day_files)
-    status = {r["status"]: r["files"] for r in skipped_files(decoded).collect()}
-    skipped = sum(v for k, v in status.items() if k != "ok")
-    log.info("archive files: %s (skipped %d)", status, skipped)
-    rows = source_fallback(clean_candles(candles), archive_minutes(decoded, instruments))
-    bars = fill_gaps(resample_ohlcv(rows, cfg.timeframe), cfg.fill_method, cfg.timeframe).select(*BAR_COLUMNS)
+    bars = build_bars(candles, day_files, instruments, cfg)
     write_bar_parquet(bars, parquet_path)
     stored = read_stored_bars(spark, parquet_path).select(*BAR_COLUMNS)
     write_csv(stored, csv_path)
@@ -162,8 +183,7 @@ def resume_load(
     cfg: LoadConfig = LoadConfig(),
 ) -> DataFrame:
     """Restart a stopped load over all input: keep stored bars, append the rest (see :func:`append_after_stored`)."""
-    rows = minute_rows(candles, day_files, instruments)
-    new_bars = resample_ohlcv(rows, cfg.timeframe)
+    new_bars = raw_bars(candles, day_files, instruments, cfg)
     return append_after_stored(spark, stored_path, new_bars, cfg).select(*BAR_COLUMNS)
 
 

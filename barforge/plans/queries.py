@@ -21,7 +21,7 @@ from barforge.operators import labels as L
 from barforge.operators import models as MD
 from barforge.operators import splits as S
 from barforge.plans import research as R
-from barforge.plans.load import LoadConfig, load_bars as run_load, minute_rows
+from barforge.plans.load import load_bars as run_load, minute_rows, raw_bars
 from barforge.session import cut_lineage, ensure_utc, fresh_path
 from barforge.sources import archive as A
 from barforge.sources import candles as C
@@ -117,7 +117,7 @@ def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw_m5(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return cut_lineage(B.resample_ohlcv(minute_rows(t.candles, t.day_files, t.instruments), "M5"))
+    return raw_bars(t.candles, t.day_files, t.instruments)
 
 
 def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:

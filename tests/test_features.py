@@ -206,28 +206,50 @@ def test_blocked_windows_equal_plain(spark, bars_pdf):
     _compare(small, big, cols, rel=1e-12, abs_=1e-15)
 
 
-def test_blocked_emas_match_whole_history(spark):
-    pdf = make_bars(n=2600, seed=9)
-    bars = spark.createDataFrame(pdf)
-    got = FE.ema(bars, FE.FeatureConfig(block_rows=1000)).toPandas()
+@pytest.mark.parametrize("block_rows", [1, 13, 1000])
+def test_averages_do_not_depend_on_blocks(spark, block_rows):
+    pdf = make_bars(n=300 if block_rows < 1000 else 2600, seed=9)
+    bars, cfg = spark.createDataFrame(pdf), FE.FeatureConfig(block_rows=block_rows)
     want = expected_ema(pdf)
-    _compare(got, want, ["ema_fast", "ema_slow"], rel=1e-12, abs_=1e-12)
+    _compare(FE.ema(bars, cfg).toPandas(), want, ["ema_fast", "ema_slow"], rel=1e-12, abs_=1e-12)
+    _compare(FE.macd(bars, cfg).toPandas(), want, ["macd", "macd_signal"], rel=1e-9, abs_=1e-11)
+
+
+def recurrence(x: np.ndarray, span: int) -> np.ndarray:
+    a, out = 2 / (span + 1), [x[0]]
+    for value in x[1:]:
+        out.append((1 - a) * out[-1] + a * value)
+    return np.array(out)
 
 
 def expected_ema(pdf: pd.DataFrame) -> pd.DataFrame:
     out = []
     for sym, g in pdf.groupby("symbol"):
         g = g.sort_values("timestamp")
-        c = g["close"].to_numpy()
-        fast, slow = np.empty(len(c)), np.empty(len(c))
-        fast[0] = slow[0] = c[0]
-        for i in range(1, len(c)):
-            fast[i] = (1 - 2 / 13) * fast[i - 1] + 2 / 13 * c[i]
-            slow[i] = (1 - 2 / 27) * slow[i - 1] + 2 / 27 * c[i]
-        out.append(pd.DataFrame({"symbol": sym, "timestamp": g["timestamp"], "ema_fast": fast, "ema_slow": slow}))
+        fast, slow = (recurrence(g["close"].to_numpy(), span) for span in (12, 26))
+        columns = {"ema_fast": fast, "ema_slow": slow, "macd": fast - slow, "macd_signal": recurrence(fast - slow, 9)}
+        out.append(pd.DataFrame({"symbol": sym, "timestamp": g["timestamp"], **columns}))
     return pd.concat(out, ignore_index=True)
 
 
+def test_a_bar_without_a_close_repeats_the_averages(spark):
+    closes = [None, 10.0, 12.0, None, None, 11.0, 15.0]
+    rows = [("S", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=5 * i), c) for i, c in enumerate(closes)]
+    bars = spark.createDataFrame(rows, "symbol string, timestamp timestamp, close double")
+    for block_rows in (1, 2, 100):
+        got = FE.ema(bars, FE.FeatureConfig(ema_fast_span=3, block_rows=block_rows)).orderBy("timestamp").collect()
+        assert got[0]["ema_fast"] is None
+        assert [r["ema_fast"] for r in got[1:]] == pytest.approx([10, 11, 11, 11, 11, 13])
+
+
+def test_horizon_returns_look_back_whole_bars(spark):
+    pdf = make_bars(n=300)
+    got = FE.horizon_returns(spark.createDataFrame(pdf), FE.FeatureConfig(block_rows=25)).toPandas()
+    closes = pdf.groupby("symbol")["close"]
+    want = pdf[["symbol", "timestamp"]].assign(**{f"return_{h}": pdf["close"] / closes.shift(h) - 1 for h in (1, 3, 24)})
+    _compare(got, want, ["return_1", "return_3", "return_24"])
+
+
 def test_worked_cases(spark):
     def one(rows):
         return spark.createDataFrame(
