@@ -15,6 +15,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Store a table with a number for each row in ``row``, which holds where keys are missing or repeated."""
+    return stored(df.withColumn("row", F.monotonically_increasing_id()), name)
+
+
 #: Most rows of a table that each executor gets whole.
 BROADCAST_ROWS = 500_000
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from barforge.llm.chat import rotate_speakers
+from barforge.llm.components import numbered
 from barforge.llm.jaccard_join import similar_groups
 from barforge.llm.language_model import score_texts, train_bigrams
 from barforge.llm.packing import pack_documents
@@ -84,15 +85,27 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 words, apart from others of their source and from copies."""
-    return pack_texts(_table(spark, data_dir, "documents"))
+    """Pack all documents into sequences of 1,024 words, apart from others of their source and from near copies.
+
+    Near copies are what links of 80 of 100 shared five-word shingles connect,
+    upper and lower case alike. Texts without a word are copies of each other.
+    """
+    docs = _table(spark, data_dir, "documents")
+    rows = numbered(docs.select("doc_id", "source", _packed_words().alias("words"), F.lower("text").alias("text")), "packed-texts")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(-1)
+    groups = similar_groups(rows, key="row").select("row", group.alias("copies"))
+    return pack_documents(rows.drop("text").join(groups, "row"), F.col("words"), F.col("source"), F.col("copies"))
+
+
+def _packed_words() -> Column:
+    """Number of words of a text and an end mark; none for a null text."""
+    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + 1, F.lit(0))
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack documents by their number of words and an end mark; texts with the same letters count as copies."""
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + 1
+    """Pack documents that hold no near copies any more; only texts with the same letters count as copies."""
     letters = F.regexp_replace(F.lower("text"), r"[\x20\x09-\x0D]+", " ")
-    return pack_documents(docs, F.coalesce(words, F.lit(0)), F.col("source"), letters)
+    return pack_documents(docs, _packed_words(), F.col("source"), letters)
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
