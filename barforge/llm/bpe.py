@@ -1,7 +1,8 @@
 """Byte-pair encoding that encodes each shared chunk of text once.
 
-Texts are cut where white space begins and where other signs follow a letter. A
-chunk is known by
+Texts are cut where white space begins and where other ASCII signs follow a
+letter or digit, but never within a run of white space or signs that goes on from
+beyond ASCII, as tokenizers split such runs by what comes after them. A chunk is known by
 its rolling hash, taken from one running sum over many texts, and only chunks
 that a task has not met before go through the tokenizer. Two chunks may encode
 differently together than apart; this depends on the signs around the cut. So
@@ -44,6 +45,25 @@ def tokenizer(path: str) -> Tokenizer:
     return found
 
 
+def _tail(text: str) -> str:
+    """The last letter or digit and all signs and white space after it."""
+    at = len(text) - 1
+    while at > 0 and not text[at].isalnum():
+        at -= 1
+    return text[at:]
+
+
+def _may_cut(data: np.ndarray, at: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """Whether a text may be cut at places after a sign beyond ASCII; ``space`` tells where white space follows."""
+    one, two, three, four = (data[at - i].astype(np.int64) for i in range(1, 5))
+    rest = (one & 63) | (two & 63) << 6
+    wide = np.where(three >= 0xC0, rest | (three & 15) << 12, rest | (three & 63) << 12 | (four & 7) << 18)
+    signs, which = np.unique(np.where(two >= 0xC0, (one & 63) | (two & 31) << 6, wide), return_inverse=True)
+    signs = [chr(min(x, 0x10FFFF)) for x in signs.tolist()]
+    blank, letter = np.array([x.isspace() for x in signs], bool), np.array([x.isalnum() for x in signs], bool)
+    return np.where(space, ~blank[which], letter[which])
+
+
 class ChunkEncoder:
     """Encodes text columns and remembers the chunks it has met."""
 
@@ -71,13 +91,13 @@ class ChunkEncoder:
         return self.edges[text]
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        """Encode new chunks and keep their ids, their last sign and their beginning up to the first letter."""
+        """Encode new chunks and keep their ids, their end from the last letter on and their beginning up to the first."""
         ids = self._encode(texts)
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.int32)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])))
         heads = [self._edge(t[: len(t) - len(t.lstrip()) + 1]) for t in texts]
         places = np.arange(len(self.heads), len(self.heads) + len(texts))
-        self.heads, self.tails = np.append(self.heads, heads), np.append(self.tails, [self._edge(t[-1]) for t in texts])
+        self.heads, self.tails = np.append(self.heads, heads), np.append(self.tails, [self._edge(_tail(t)) for t in texts])
         known, places = np.concatenate((self.known, hashes)), np.concatenate((self.places, places))
         order = np.argsort(known)
         self.known, self.places = known[order], places[order]
@@ -97,6 +117,9 @@ class ChunkEncoder:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         kind = KIND_OF_BYTE[data]
         cut = np.concatenate(([False], (kind[1:] > 0) & (kind[1:] != kind[:-1]) & ((kind[:-1] == 0) | (kind[1:] == 2))))
+        beyond = np.flatnonzero(cut[1:] & (data[:-1] > 127)) + 1
+        if len(beyond):
+            cut[beyond] = _may_cut(data, beyond, kind[beyond] == 2)
         raw = data.tobytes()
         for token in self.added:  # stay whole
             at = raw.find(token)
