@@ -1,20 +1,22 @@
-"""Interpolated modified Kneser-Ney bigram model: counted in Spark, mapped by workers.
+"""Interpolated modified Kneser-Ney trigram model: counted in Spark, mapped by workers.
 
 Training takes two passes. The first counts words; each shard of the hash range
 becomes a sorted array of word hashes, and a word's place in these arrays is its
-number. The second translates texts into numbers, counts word pairs and stores
-each shard's pairs as a sorted array as well. Scoring maps the arrays into
+number. The second translates texts into numbers and counts runs of three words,
+which are divided by their first two. Each shard's contexts and triples become
+sorted arrays, and so do the word pairs that the triples end with. Scoring maps the arrays into
 memory and finds the words of many texts at once by binary search, so that no
 worker ever holds the model.
 
-A text is its words in lower case followed by one end token. The model gives
+A text is two start tokens, its words in lower case and one end token. The model gives
 
-    p(w | u) = max(c(u w) - D(c(u w)), 0) / c(u) + g(u) * p(w)
-    p(w)     = max(l(w) - E(l(w)), 0) / L + g * 1 / (V + 1)
+    p(w | t u) = max(c(t u w) - C(c(t u w)), 0) / c(t u) + g(t u) * p(w | u)
+    p(w | u)   = max(l(u w) - D(l(u w)), 0) / l(u) + g(u) * p(w)
+    p(w)       = max(l(w) - E(l(w)), 0) / L + g * 1 / (V + 1)
 
-with c counts, l(w) the number of different words seen before w, L their sum,
-D and E the discounts for counts of one, two and more, and g the discounted
-share. V + 1 leaves room for one unseen word. With no training text every word
+with c counts, l(u w) and l(w) the number of different words seen before, l(u)
+and L their sums over w, C, D and E the discounts for counts of one, two and
+more, and g the discounted share. V + 1 leaves room for one unseen word. With no training text every word
 has probability 1. Null texts count as empty; repeated rows count as often as
 they occur; columns other than the two named are ignored.
 """
@@ -36,11 +38,12 @@ from barforge.llm.wordhash import chunks, mix, row_numbers, summed, word_hashes
 END = np.uint64(0x5851F42D4C957F2D)
 #: Distinct keys that a counting task holds before it passes them on.
 FLUSH = 4_000_000
+LOW = np.uint64(2**32 - 1)
 SHARD_ROW = "shard int, keys binary, counts binary"
 
 
 @dataclass
-class BigramModel:
+class TrigramModel:
     """Where the arrays are, and the few numbers that hold for the whole model."""
 
     folder: str
@@ -50,6 +53,7 @@ class BigramModel:
     tokens: int
     texts: int
     pairs: int = 0
+    top_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     low_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     low_share: float = 1.0
@@ -102,12 +106,50 @@ def _counted(parts: Iterator[np.ndarray], shard_of) -> Iterator[pa.RecordBatch]:
         yield _packed(keys, counts, shard_of(keys))
 
 
+def _distinct_triples(pairs: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct triples in ascending order with the sums of their counts."""
+    order = np.lexsort((words, pairs))
+    pairs, words = pairs[order], words[order]
+    at = np.flatnonzero(np.concatenate((np.ones(min(len(pairs), 1), bool), (pairs[1:] != pairs[:-1]) | (words[1:] != words[:-1]))))
+    return pairs[at], words[at], np.add.reduceat(counts[order].astype(np.int64), at) if len(at) else counts[:0]
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, all second ones and so on, which compresses well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+
+
+def _packed_triples(model: TrigramModel, pairs: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard of contexts with its triples and counts."""
+    shard = _pair_shard(model, pairs)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(model.shards + 1))
+    ids = np.flatnonzero(np.diff(cuts))
+    parts = [order[cuts[s] : cuts[s + 1]] for s in ids]
+    keys = [_planes(np.concatenate((pairs[x] >> np.uint64(32), pairs[x] & LOW, words[x].astype(np.uint64)))) for x in parts]
+    columns = [pa.array(ids, pa.int32()), pa.array(keys, pa.binary()), pa.array([_planes(counts[x]) for x in parts], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["shard", "keys", "counts"])
+
+
+def _merged_triples(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    first, second, words = (np.concatenate(x) for x in zip(*(np.split(_from_planes(k), 3) for k in rows["keys"])))
+    return _distinct_triples(_pairs(first, second), words, np.concatenate([_from_planes(c) for c in rows["counts"]]))
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+
+
 def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]])
     return summed(keys, np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"]]))
 
 
-def _word_numbers(model: BigramModel, hashes: np.ndarray) -> np.ndarray:
+def _word_numbers(model: TrigramModel, hashes: np.ndarray) -> np.ndarray:
     """Numbers of ascending distinct hashes; -1 for words outside the vocabulary."""
     out = np.full(len(hashes), -1, np.int64)
     cuts = np.searchsorted(_shard(hashes, model.shards), np.arange(model.shards + 1))
@@ -119,8 +161,8 @@ def _word_numbers(model: BigramModel, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _numbered(model: BigramModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of tokens and of the tokens before them, and where rows start.
+def _numbered(model: TrigramModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of tokens, of the tokens before them and of those before these, and where rows start.
 
     The number after the last word stands for the start of a text.
     """
@@ -129,10 +171,12 @@ def _numbered(model: BigramModel, column: pa.Array) -> tuple[np.ndarray, np.ndar
     numbers = _word_numbers(model, distinct)[place]
     before = np.concatenate(([model.words], numbers[:-1]))
     before[bounds[:-1]] = model.words
-    return numbers, before, bounds
+    earlier = np.concatenate(([model.words], before[:-1]))
+    earlier[bounds[:-1]] = model.words
+    return numbers, before, earlier, bounds
 
 
-def _pair_shard(model: BigramModel, pairs: np.ndarray) -> np.ndarray:
+def _pair_shard(model: TrigramModel, pairs: np.ndarray) -> np.ndarray:
     return _shard(mix(pairs), model.shards)
 
 
@@ -146,7 +190,7 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.clip(d, 0, [0, 1, 2, 3])
 
 
-def train_bigrams(docs: DataFrame, text: str = "text", shards: int | None = None) -> BigramModel:
+def train_trigrams(docs: DataFrame, text: str = "text", shards: int | None = None) -> TrigramModel:
     """Count the model over all texts of ``docs``; its arrays go to the shared folder.
 
     ``shards`` (by default the session's number of shuffle partitions) sets how
@@ -154,7 +198,7 @@ def train_bigrams(docs: DataFrame, text: str = "text", shards: int | None = None
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = mounted_folder(spark, "bigrams")
+    folder = mounted_folder(spark, "trigrams")
     texts = docs.select(F.col(text).cast("string").alias("text"))
 
     def count_words(batches):
@@ -179,26 +223,48 @@ def train_bigrams(docs: DataFrame, text: str = "text", shards: int | None = None
     for r in stored:
         sizes[r.shard] = r.words
     first = np.concatenate(([0], np.cumsum(sizes)))
-    model = BigramModel(folder, shards, first, int(first[-1]), sum(r.tokens for r in stored), sum(r.texts for r in stored))
+    model = TrigramModel(folder, shards, first, int(first[-1]), sum(r.tokens for r in stored), sum(r.texts for r in stored))
     if model.words >= 2**32 - 1:
         raise ValueError("a word's number has 32 bits: the corpus has too many different words")
     if not model.words:
         return model
 
-    def count_pairs(batches):
-        def parts():
-            for b in batches:
-                for c in chunks(b):
-                    numbers, before, _ = _numbered(model, c.column(0))
-                    yield before.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64)
-
-        yield from _counted(parts(), lambda keys: _pair_shard(model, keys))
+    def count_triples(batches):
+        held, new, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)), [], 0
+        for b in batches:
+            for c in chunks(b):
+                numbers, before, earlier, _ = _numbered(model, c.column(0))
+                new.append(_distinct_triples(_pairs(earlier, before), numbers.astype(np.uint32), np.ones(len(numbers), np.int64)))
+                waiting += len(new[-1][0])
+                if waiting > FLUSH // 4:
+                    held, new, waiting = _distinct_triples(*(np.concatenate(x) for x in zip(held, *new))), [], 0
+                    if len(held[0]) > FLUSH:
+                        yield _packed_triples(model, *held)
+                        held = tuple(x[:0] for x in held)
+        held = _distinct_triples(*(np.concatenate(x) for x in zip(held, *new)))
+        if len(held[0]):
+            yield _packed_triples(model, *held)
+
+    def store_triples(rows: pd.DataFrame) -> pd.DataFrame:
+        """Stores a shard's contexts and triples and returns the pairs that these end with, once for each word before."""
+        pairs, words, counts = _merged_triples(rows)
+        shard = int(rows["shard"].iloc[0])
+        at = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+        kinds = [np.add.reduceat((np.minimum(counts, 3) == i).astype(np.int64), at) for i in (1, 2, 3)]
+        save(folder, f"contexts-{shard}", pairs[at])
+        save(folder, f"context-tallies-{shard}", np.stack([np.add.reduceat(counts, at), *kinds], axis=1).astype(np.uint32))
+        place = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(pairs))))
+        save(folder, f"triples-{shard}", _pairs(place, words))
+        save(folder, f"triple-counts-{shard}", counts.astype(np.uint32))
+        save(folder, f"triple-ones-{shard}", np.array([(counts == i).sum() for i in range(1, 5)]))
+        ends = summed(_pairs(pairs & LOW, words), np.ones(len(pairs), np.int64))
+        return _packed(*ends, _pair_shard(model, ends[0])).to_pandas()
 
     def store_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         """Stores a shard's pairs and returns what they add to the counts of single words.
 
         ``seen``: for a word as second of a pair, the different words before it;
-        ``after``: for a word as first, the pairs with a count of 1, 2 and more.
+        ``after``: for a word as first, the pairs with a count of 1, 2 and more, and the sum of counts.
         """
         keys, counts = _merged(rows)
         shard = int(rows["shard"].iloc[0])
@@ -206,9 +272,10 @@ def train_bigrams(docs: DataFrame, text: str = "text", shards: int | None = None
         save(folder, f"pair-counts-{shard}", counts.astype(np.uint32))
         u, w = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(2**32 - 1)).astype(np.int64)
         kind = np.minimum(counts, 3)
-        # Number and kind in one key: kind 0 counts the words before, 1 to 3 the pairs after.
-        tally = summed(np.concatenate([w * 4, u * 4 + kind]).astype(np.uint64), np.ones(2 * len(keys), np.int64))
-        to = np.searchsorted(model.first, tally[0].astype(np.int64) // 4, side="right") - 1
+        # Number and kind in one key: kind 0 counts the words before, 1 to 3 the pairs after, 4 adds their counts.
+        ones = np.ones(2 * len(keys), np.int64)
+        tally = summed(np.concatenate([w * 5, u * 5 + kind, u * 5 + 4]).astype(np.uint64), np.concatenate([ones, counts]))
+        to = np.searchsorted(model.first, tally[0].astype(np.int64) // 5, side="right") - 1
         out = _packed(*tally, np.minimum(to, shards)).to_pandas()
         out["pairs"] = 0
         out["ones"] = [[0] * 4] * len(out)
@@ -217,7 +284,9 @@ def train_bigrams(docs: DataFrame, text: str = "text", shards: int | None = None
         return out
 
     tallies = (
-        texts.mapInArrow(count_pairs, SHARD_ROW)
+        texts.mapInArrow(count_triples, SHARD_ROW)
+        .groupBy("shard")
+        .applyInPandas(store_triples, SHARD_ROW)
         .groupBy("shard")
         .applyInPandas(store_pairs, SHARD_ROW + ", pairs long, ones array<long>")
     )
@@ -226,9 +295,9 @@ def train_bigrams(docs: DataFrame, text: str = "text", shards: int | None = None
         keys, counts = _merged(rows)
         shard = int(rows["shard"].iloc[0])
         start = int(model.first[min(shard, shards)])
-        table = np.zeros((int(sizes[shard]) if shard < shards else 1, 4), np.int64)
+        table = np.zeros((int(sizes[shard]) if shard < shards else 1, 5), np.int64)
         keys = keys.astype(np.int64)
-        table[keys // 4 - start, keys % 4] = counts
+        table[keys // 5 - start, keys % 5] = counts
         save(folder, f"tallies-{shard}", table)
         seen = table[:, 0]
         low = [int((seen == i).sum()) for i in range(1, 5)] + [int((seen >= 3).sum())]
@@ -238,47 +307,74 @@ def train_bigrams(docs: DataFrame, text: str = "text", shards: int | None = None
     sums = tallies.groupBy("shard").applyInPandas(store_tallies, "pairs long, ones array<long>, low array<long>").collect()
     ones, low = (np.sum([np.asarray(r[k], float) for r in sums], axis=0) for k in ("ones", "low"))
     model.pairs = sum(r.pairs for r in sums)
+    model.top_discounts = _discounts(np.sum([x for s in range(shards) if (x := _stored(folder, f"triple-ones-{s}")) is not None], axis=0))
     model.discounts, model.low_discounts = _discounts(ones), _discounts(low[:4])
     model.low_share = float(model.low_discounts[1:] @ [low[0], low[1], low[4]]) / model.pairs
     return model
 
 
-def _gathered(model: BigramModel, name: str, numbers: np.ndarray) -> np.ndarray:
+def _gathered(model: TrigramModel, name: str, numbers: np.ndarray) -> np.ndarray:
     """Rows of a per-word array for ascending word numbers."""
     cuts = np.append(np.searchsorted(numbers, model.first), len(numbers))
     return np.concatenate(
         [load(model.folder, f"{name}-{s}")[numbers[cuts[s] : cuts[s + 1]] - model.first[s]] for s in np.flatnonzero(np.diff(cuts))]
-        or [np.zeros((0, 4), np.int64)]
+        or [np.zeros((0, 5), np.int64)]
     )
 
 
-def _pair_counts(model: BigramModel, pairs: np.ndarray) -> np.ndarray:
-    """How often distinct pairs occurred in training."""
-    shard = _pair_shard(model, pairs)
+def _stored(folder: str, name: str) -> np.ndarray | None:
+    """An array, or nothing where no training text fell into its shard."""
+    try:
+        return load(folder, name)
+    except FileNotFoundError:
+        return None
+
+
+def _found(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of keys in a sorted array, and whether they are there."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
+
+
+def _pair_counts(model: TrigramModel, pairs: np.ndarray) -> np.ndarray:
+    """How many different words stood before each of these distinct pairs in training."""
+    shard, out = _pair_shard(model, pairs), np.zeros(len(pairs), np.int64)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(model.shards + 1))
-    out = np.zeros(len(pairs), np.int64)
     for s in np.flatnonzero(np.diff(cuts)):
         part = order[cuts[s] : cuts[s + 1]]
-        try:
-            known = load(model.folder, f"pairs-{s}")
-        except FileNotFoundError:  # no pair of the training texts fell into this shard
-            continue
-        at = np.minimum(np.searchsorted(known, pairs[part]), len(known) - 1)
-        out[part] = np.where(known[at] == pairs[part], load(model.folder, f"pair-counts-{s}")[at], 0)
+        if (known := _stored(model.folder, f"pairs-{s}")) is not None:
+            at, there = _found(known, pairs[part])
+            out[part] = np.where(there, load(model.folder, f"pair-counts-{s}")[at], 0)
     return out
 
 
-def _scores(model: BigramModel, column: pa.Array) -> list[np.ndarray]:
+def _triple_counts(model: TrigramModel, pairs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often triples occurred in training, and the tallies of their contexts."""
+    shard, counts, tallies = _pair_shard(model, pairs), np.zeros(len(pairs), np.int64), np.zeros((len(pairs), 4), np.int64)
+    order = np.lexsort((pairs, shard))
+    cuts = np.searchsorted(shard[order], np.arange(model.shards + 1))
+    for s in np.flatnonzero(np.diff(cuts)):
+        part = order[cuts[s] : cuts[s + 1]]
+        if (known := _stored(model.folder, f"contexts-{s}")) is not None:
+            at, there = _found(known, pairs[part])
+            part, at = part[there], at[there]
+            tallies[part] = load(model.folder, f"context-tallies-{s}")[at]
+            place, there = _found(load(model.folder, f"triples-{s}"), _pairs(at, words[part]))
+            counts[part] = np.where(there, load(model.folder, f"triple-counts-{s}")[place], 0)
+    return counts, tallies
+
+
+def _scores(model: TrigramModel, column: pa.Array) -> list[np.ndarray]:
     """Tokens, known tokens, unigram score with one added, and model score of each row."""
-    numbers, before, bounds = _numbered(model, column)
+    numbers, before, earlier, bounds = _numbered(model, column)
     if not model.words:
         n = np.diff(bounds)
         return [n, np.zeros_like(n), np.zeros(len(n)), np.zeros(len(n))]
     distinct, place = np.unique(np.concatenate((numbers, before)), return_inverse=True)
     known = distinct[distinct >= 0]
     words = known[known < model.words]
-    tallies, counts = np.zeros((len(distinct), 4), np.int64), np.zeros(len(distinct), np.int64)
+    tallies, counts = np.zeros((len(distinct), 5), np.int64), np.zeros(len(distinct), np.int64)
     at = np.searchsorted(distinct, words)
     tallies[np.searchsorted(distinct, known)] = _gathered(model, "tallies", known)
     if len(words):
@@ -286,23 +382,29 @@ def _scores(model: BigramModel, column: pa.Array) -> list[np.ndarray]:
     token, context = place[: len(numbers)], place[len(numbers) :]
     base = np.log10((counts[token] + 1) / (model.tokens + model.words + 1))
 
-    counts[distinct == model.words] = model.texts  # as often as a text starts
-    seen = tallies[:, 0]
+    seen, after = tallies[:, 0], tallies[:, 4]
     low = np.maximum(seen - model.low_discounts[np.minimum(seen, 3)], 0) / model.pairs + model.low_share / (model.words + 1)
-    share = np.where(counts > 0, tallies[:, 1:] @ model.discounts[1:] / np.maximum(counts, 1), 1.0)
+    share = np.where(after > 0, tallies[:, 1:4] @ model.discounts[1:] / np.maximum(after, 1), 1.0)
 
     both = (token >= 0) & (numbers >= 0) & (before >= 0)
-    pairs = before[both].astype(np.uint64) << np.uint64(32) | numbers[both].astype(np.uint64)
-    distinct_pairs, where = np.unique(pairs, return_inverse=True)
+    distinct_pairs, where = np.unique(_pairs(before[both], numbers[both]), return_inverse=True)
     c = np.zeros(len(numbers), np.int64)
     c[both] = _pair_counts(model, distinct_pairs)[where]
-    high = np.maximum(c - model.discounts[np.minimum(c, 3)], 0) / np.maximum(counts[context], 1)
-    score = np.log10(high + share[context] * low[token])
+    high = np.maximum(c - model.discounts[np.minimum(c, 3)], 0) / np.maximum(after[context], 1)
+    middle = high + share[context] * low[token]
+
+    held = (before >= 0) & (earlier >= 0)
+    c, own = np.zeros(len(numbers), np.int64), np.zeros((len(numbers), 4), np.int64)
+    # An unknown word has the number 2**32 - 1, which no word of the model has.
+    c[held], own[held] = _triple_counts(model, _pairs(earlier[held], before[held]), numbers[held] & int(LOW))
+    total = np.maximum(own[:, 0], 1)
+    rest = np.where(own[:, 0] > 0, own[:, 1:] @ model.top_discounts[1:] / total, 1.0)
+    score = np.log10(np.maximum(c - model.top_discounts[np.minimum(c, 3)], 0) / total + rest * middle)
     rows = bounds[:-1]
     return [np.diff(bounds), np.add.reduceat((numbers >= 0).astype(np.int64), rows), np.add.reduceat(base, rows), np.add.reduceat(score, rows)]
 
 
-def score_texts(docs: DataFrame, model: BigramModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: TrigramModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text: one row for each input row.
 
     Columns: the key, ``n_tokens``, ``n_known`` (tokens of the vocabulary),

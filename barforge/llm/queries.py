@@ -11,7 +11,7 @@ from barforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from barforge.llm.chat import rotate_speakers
 from barforge.llm.components import numbered
 from barforge.llm.jaccard_join import similar_groups
-from barforge.llm.language_model import score_texts, train_bigrams
+from barforge.llm.language_model import score_texts, train_trigrams
 from barforge.llm.packing import pack_documents
 from barforge.llm.personal_data import find_personal_data
 from barforge.llm.secret_scan import scan_secrets
@@ -30,10 +30,10 @@ def _fold(key: str, folds: int) -> Column:
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of every document under a bigram model that has not seen one document in seven."""
+    """Probability of every document under a trigram model that has not seen one document in seven."""
     docs = _table(spark, data_dir, "documents")
     held_out = _fold("doc_id", 7) == 2
-    model = train_bigrams(docs.where(~held_out))
+    model = train_trigrams(docs.where(~held_out))
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

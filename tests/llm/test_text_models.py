@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from barforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from barforge.llm.fingerprints import PrefixHashes, add_fingerprints, common_extension, fingerprint, likeness
-from barforge.llm.language_model import score_texts, train_bigrams
+from barforge.llm.language_model import score_texts, train_trigrams
 from barforge.llm.toxicity import toxicity, train_toxicity
 
 
@@ -23,12 +23,13 @@ def tokens(text):
 
 def plain_model(train):
     """Interpolated modified Kneser-Ney probabilities from dictionaries."""
-    pairs, words = Counter(), Counter()
+    triples, words = Counter(), Counter()
     for t in train:
-        words.update(tokens(t))
-        pairs.update(zip(["start", *tokens(t)], tokens(t)))
-    words["start"] = len(train)
-    seen = Counter(w for _, w in pairs)
+        own = ["start", "start", *tokens(t)]
+        words.update(own[2:])
+        triples.update(zip(own, own[1:], own[2:]))
+    pairs = Counter((u, w) for _, u, w in triples)
+    seen = Counter((w,) for _, w in pairs)
 
     def discounts(counts):
         n = [sum(c == i for c in counts) for i in range(1, 5)]
@@ -36,28 +37,31 @@ def plain_model(train):
         d = [1 - 2 * y * n[1] / n[0], *(i + 1 - (i + 2) * y * n[i + 1] / n[i] if n[i] else 0.0 for i in (1, 2))]
         return [0.0, *(min(max(x, 0), i + 1) for i, x in enumerate(d))]
 
-    high, low = discounts(pairs.values()), discounts(seen.values())
-    given_up, vocabulary = defaultdict(float), len(words) - 1
-    for (u, _), c in pairs.items():
-        given_up[u] += high[min(c, 3)]
-    share = sum(low[min(c, 3)] for c in seen.values()) / len(pairs)
-
-    def probability(u, w):
-        p = max(seen[w] - low[min(seen[w], 3)], 0) / len(pairs) + share / (vocabulary + 1)
-        if not words[u]:
-            return p
-        c = pairs[u, w]
-        return max(c - high[min(c, 3)], 0) / words[u] + given_up[u] / words[u] * p
+    levels = []
+    for counts in (seen, pairs, triples):
+        cut, total, given_up = discounts(counts.values()), Counter(), defaultdict(float)
+        for key, c in counts.items():
+            total[key[:-1]] += c
+            given_up[key[:-1]] += cut[min(c, 3)]
+        levels.append((counts, cut, total, given_up))
+
+    def probability(t, u, w):
+        p = 1 / (len(words) + 1)
+        for (counts, cut, total, given_up), context in zip(levels, ((), (u,), (t, u))):
+            if total[context]:
+                c = counts[*context, w]
+                p = max(c - cut[min(c, 3)], 0) / total[context] + given_up[context] / total[context] * p
+        return p
 
     return probability, words
 
 
 def test_scores_equal_a_plain_model(docs, texts):
-    model = train_bigrams(docs.where("doc_id % 3 > 0"), shards=3)
+    model = train_trigrams(docs.where("doc_id % 3 > 0"), shards=3)
     probability, words = plain_model([t for i, t in enumerate(texts) if i % 3])
-    vocabulary = [w for w in words if w != "start"] + ["never seen"]
-    for u in ("start", b"the", b"never seen"):
-        assert sum(probability(u, w) for w in vocabulary) == pytest.approx(1)
+    vocabulary = [*words, "never seen"]
+    for context in (("start", "start"), ("start", b"the"), (b"of", b"the"), (b"never seen", b"the"), (b"the", b"never seen")):
+        assert sum(probability(*context, w) for w in vocabulary) == pytest.approx(1)
     total = sum(words[w] for w in vocabulary)
     assert model.tokens == total
     rows = score_texts(docs, model).collect()
@@ -65,12 +69,12 @@ def test_scores_equal_a_plain_model(docs, texts):
     for r in rows:
         own = tokens(texts[r.doc_id])
         assert r.n_tokens == len(own) and r.n_known == sum(words[w] > 0 for w in own)
-        assert r.score == pytest.approx(sum(math.log10(probability(u, w)) for u, w in zip(["start", *own], own)))
+        assert r.score == pytest.approx(sum(math.log10(probability(*x)) for x in zip(["start", "start", *own], ["start", *own], own)))
         assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (total + len(vocabulary))) for w in own))
 
 
 def test_scores_without_training_text(docs, no_docs):
-    model = train_bigrams(no_docs)
+    model = train_trigrams(no_docs)
     assert {r.score for r in score_texts(docs, model).collect()} == {0.0}
     assert score_texts(no_docs, model).count() == 0
 
