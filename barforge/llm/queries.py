@@ -65,9 +65,9 @@ def document_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column) -
     return train_toxicity(docs.where(learn), labels.where(learn).select("doc_id", (F.col("toxic") == 1).alias("toxic")))
 
 
-def document_secrets(docs: DataFrame) -> DataFrame:
+def document_secrets(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Secrets of documents. A source is an owner, and its documents in one language are a repository."""
-    return scan_secrets(docs, repository=F.concat_ws("/", "source", "lang"))
+    return scan_secrets(docs, key, repository=F.concat_ws("/", "source", "lang"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
