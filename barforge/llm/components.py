@@ -29,6 +29,22 @@ def join_stored(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
     return big.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on)
 
 
+#: Groups with more than this part of all rows are large.
+LARGE_PART = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of stored rows with one row for each group, whose ``size`` counts the group's rows.
+
+    Fewer than a thousand groups can hold more than a thousandth of all rows
+    each. They go to all tasks, so that no group is joined in one place.
+    """
+    large = F.col("size") * LARGE_PART > F.lit(rows.count())
+    everywhere = F.broadcast(groups.where(large))
+    others = rows.join(F.broadcast(groups.where(large).select(keys)), keys, "left_anti")
+    return rows.join(everywhere, keys).unionByName(others.join(groups.where(~large), keys))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every node of ``edges`` (columns ``a`` and ``b``) the smallest node that it reaches.
 

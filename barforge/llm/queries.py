@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from barforge.llm.chat import rotate_speakers
 from barforge.llm.components import numbered
+from barforge.llm.exact_copies import exact_copies
 from barforge.llm.jaccard_join import similar_groups
 from barforge.llm.language_model import score_texts, train_trigrams
 from barforge.llm.packing import pack_documents
@@ -51,6 +52,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
 
 
+def same_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the very same text; the one with the greatest id stays."""
+    return exact_copies(_table(spark, data_dir, "documents"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four documents in five."""
     docs = _table(spark, data_dir, "documents")
