@@ -23,7 +23,6 @@ they occur; columns other than the two named are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,14 +31,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.keycounts import FLUSH, SHARD_ROW, counted, merged, packed
 from barforge.llm.sharedfiles import load, mounted_folder, save
 from barforge.llm.wordhash import chunks, mix, row_numbers, summed, word_hashes
 
 END = np.uint64(0x5851F42D4C957F2D)
-#: Distinct keys that a counting task holds before it passes them on.
-FLUSH = 4_000_000
 LOW = np.uint64(2**32 - 1)
-SHARD_ROW = "shard int, keys binary, counts binary"
 
 
 @dataclass
@@ -73,39 +70,6 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds + np.arange(rows + 1)
 
 
-def _packed(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard with its keys and counts."""
-    order = np.argsort(shard, kind="stable")
-    keys, counts, shard = keys[order], counts[order].astype(np.uint32), shard[order]
-    ids, at = np.unique(shard, return_index=True)
-    ends = np.append(at[1:], len(keys))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids, pa.int32()),
-            pa.array([keys[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-            pa.array([counts[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-        ],
-        names=["shard", "keys", "counts"],
-    )
-
-
-def _counted(parts: Iterator[np.ndarray], shard_of) -> Iterator[pa.RecordBatch]:
-    """Counts of equal keys, summed in the task before they are sent on."""
-    keys, counts, new, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
-    for part in parts:
-        new.append(summed(part, np.ones(len(part), np.int64)))
-        waiting += len(new[-1][0])
-        if waiting > FLUSH // 4:
-            keys, counts = summed(np.concatenate([keys, *(k for k, _ in new)]), np.concatenate([counts, *(c for _, c in new)]))
-            new, waiting = [], 0
-            if len(keys) > FLUSH:
-                yield _packed(keys, counts, shard_of(keys))
-                keys, counts = keys[:0], counts[:0]
-    keys, counts = summed(np.concatenate([keys, *(k for k, _ in new)]), np.concatenate([counts, *(c for _, c in new)]))
-    if len(keys):
-        yield _packed(keys, counts, shard_of(keys))
-
-
 def _distinct_triples(pairs: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct triples in ascending order with the sums of their counts."""
     order = np.lexsort((words, pairs))
@@ -144,11 +108,6 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
 
 
-def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]])
-    return summed(keys, np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"]]))
-
-
 def _word_numbers(model: TrigramModel, hashes: np.ndarray) -> np.ndarray:
     """Numbers of ascending distinct hashes; -1 for words outside the vocabulary."""
     out = np.full(len(hashes), -1, np.int64)
@@ -203,10 +162,10 @@ def train_trigrams(docs: DataFrame, text: str = "text", shards: int | None = Non
 
     def count_words(batches):
         parts = (_tokens(c.column(0))[0] for b in batches for c in chunks(b))
-        yield from _counted(parts, lambda keys: _shard(keys, shards))
+        yield from counted(parts, lambda keys: _shard(keys, shards))
 
     def store_words(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _merged(rows)
+        keys, counts = merged(rows)
         shard = int(rows["shard"].iloc[0])
         save(folder, f"words-{shard}", keys)
         save(folder, f"counts-{shard}", counts)
@@ -258,7 +217,7 @@ def train_trigrams(docs: DataFrame, text: str = "text", shards: int | None = Non
         save(folder, f"triple-counts-{shard}", counts.astype(np.uint32))
         save(folder, f"triple-ones-{shard}", np.array([(counts == i).sum() for i in range(1, 5)]))
         ends = summed(_pairs(pairs & LOW, words), np.ones(len(pairs), np.int64))
-        return _packed(*ends, _pair_shard(model, ends[0])).to_pandas()
+        return packed(*ends, _pair_shard(model, ends[0])).to_pandas()
 
     def store_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         """Stores a shard's pairs and returns what they add to the counts of single words.
@@ -266,7 +225,7 @@ def train_trigrams(docs: DataFrame, text: str = "text", shards: int | None = Non
         ``seen``: for a word as second of a pair, the different words before it;
         ``after``: for a word as first, the pairs with a count of 1, 2 and more, and the sum of counts.
         """
-        keys, counts = _merged(rows)
+        keys, counts = merged(rows)
         shard = int(rows["shard"].iloc[0])
         save(folder, f"pairs-{shard}", keys)
         save(folder, f"pair-counts-{shard}", counts.astype(np.uint32))
@@ -276,7 +235,7 @@ def train_trigrams(docs: DataFrame, text: str = "text", shards: int | None = Non
         ones = np.ones(2 * len(keys), np.int64)
         tally = summed(np.concatenate([w * 5, u * 5 + kind, u * 5 + 4]).astype(np.uint64), np.concatenate([ones, counts]))
         to = np.searchsorted(model.first, tally[0].astype(np.int64) // 5, side="right") - 1
-        out = _packed(*tally, np.minimum(to, shards)).to_pandas()
+        out = packed(*tally, np.minimum(to, shards)).to_pandas()
         out["pairs"] = 0
         out["ones"] = [[0] * 4] * len(out)
         out.loc[0, "pairs"] = len(keys)
@@ -292,7 +251,7 @@ def train_trigrams(docs: DataFrame, text: str = "text", shards: int | None = Non
     )
 
     def store_tallies(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _merged(rows)
+        keys, counts = merged(rows)
         shard = int(rows["shard"].iloc[0])
         start = int(model.first[min(shard, shards)])
         table = np.zeros((int(sizes[shard]) if shard < shards else 1, 5), np.int64)

@@ -15,6 +15,7 @@ from barforge.llm.jaccard_join import similar_groups
 from barforge.llm.language_model import score_texts, train_trigrams
 from barforge.llm.packing import pack_documents
 from barforge.llm.personal_data import find_personal_data
+from barforge.llm.phrases import collocations
 from barforge.llm.secret_scan import scan_secrets
 from barforge.llm.spans import count_kind, span_list
 from barforge.llm.topk import top_k
@@ -52,6 +53,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
 
 
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most fixed phrases of two or three words in each language of the documents."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
 def same_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the very same text; the one with the greatest id stays."""
     return exact_copies(_table(spark, data_dir, "documents"))

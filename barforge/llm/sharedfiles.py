@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -36,3 +37,9 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
 def load(folder: str, name: str) -> np.ndarray:
     """The array as a read-only memory map."""
     return np.load(f"{folder}/{name}.npy", mmap_mode="r")
+
+
+@lru_cache(4096)
+def mapped(folder: str, name: str) -> np.ndarray:
+    """As :func:`load`, but a worker opens each array only once."""
+    return load(folder, name)
