@@ -159,18 +159,19 @@ def _longer_phrases(docs: DataFrame, vocabulary: _Vocabulary, tries: WordTries,
 
 def _count_phrases(docs: DataFrame, vocabulary: _Vocabulary, tries: WordTries) -> DataFrame:
     """Number of occurrences ``a`` of each ``phrase`` of the tries."""
+    n = tries.tries
 
     def count(batches):
         waiting, size = [], 0
 
         def sums():
             ends = np.concatenate(waiting or [np.zeros(0, np.int64)])
-            order = np.argsort(ends % tries.tries, kind="stable")
-            cuts = np.searchsorted(ends[order] % tries.tries, np.arange(tries.tries + 1))
-            for trie in np.flatnonzero(np.diff(cuts)):
-                counts = np.bincount(ends[order[cuts[trie] : cuts[trie + 1]]] // tries.tries)
-                slots = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array(slots * tries.tries + trie), pa.array(counts[slots])], names=["phrase", "a"])
+            order = np.argsort(ends % n, kind="stable")
+            cuts = np.searchsorted(ends[order] % n, np.arange(n + 1))
+            found = [(trie, np.bincount(ends[order[cuts[trie] : cuts[trie + 1]]] // n)) for trie in np.flatnonzero(np.diff(cuts))]
+            if found:
+                phrases = np.concatenate([np.flatnonzero(counts) * n + trie for trie, counts in found]).astype(np.uint64)
+                yield packed(phrases, np.concatenate([counts[counts > 0] for _, counts in found]), (mix(phrases) % np.uint64(n)).astype(np.int64))
 
         for b in batches:
             for c in chunks(b):
@@ -178,14 +179,18 @@ def _count_phrases(docs: DataFrame, vocabulary: _Vocabulary, tries: WordTries) -
                 numbers = vocabulary.find(_keys(c, *words))
                 for slots in tries.walk(numbers, follows, LONGEST)[1:]:
                     at = np.flatnonzero(slots >= 0)
-                    waiting.append(slots[at] * tries.tries + numbers[at] % tries.tries)
+                    waiting.append(slots[at] * n + numbers[at] % n)
                     size += len(at)
                 if size > FLUSH:
                     yield from sums()
                     waiting, size = [], 0
         yield from sums()
 
-    return docs.mapInArrow(count, "phrase long, a long").groupBy("phrase").agg(F.sum("a").alias("a"))
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        phrases, counts = merged(rows)
+        return pd.DataFrame({"phrase": phrases.astype(np.int64), "a": counts})
+
+    return docs.mapInArrow(count, SHARD_ROW).groupBy("shard").applyInPandas(add, "phrase long, a long")
 
 
 def association(a: Column | str, left: Column | str, right: Column | str) -> Column:
