@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.columns import div
-from barforge.functions.windows import carry_last, index_bucket, running_product, time_bucket
+from barforge.functions.windows import IDX, WEEK_MICROS, carry_first, carry_last, index_bucket, join_small, running_product, time_bucket, with_row_index
 from barforge.operators.splits import test_rows
 
 GROUP = ["symbol", "model", "strategy", "fold"]
@@ -263,3 +263,36 @@ def backtest_summary(rows: DataFrame, cfg: EvalConfig = EvalConfig(), key: str =
         F.avg(F.when(F.col("net_return") > 0, 1.0).otherwise(0.0)).alias("winrate"),
         F.count_if(F.col("_changed")).alias("trades"),
     )
+
+
+def trade_ledger(rows: DataFrame, cfg: EvalConfig = EvalConfig(), keys: Sequence[str] = CURVE) -> DataFrame:
+    """Trades of positions ``y_pred`` held over consecutive rows with ``timestamp`` and ``close``.
+
+    A trade is a longest run of rows with the same position, 1 or -1. It ends at
+    the next row, at whose price a reversal opens the next trade; a trade without
+    a next row is still open and has no exit. ``net_return`` counts the cost of
+    entering and leaving.
+
+    A run starts where the position differs from the row before, which weekly
+    buckets carry across their edges. Only the starts are looked at from then on:
+    a run ends at the next one.
+    """
+    k = list(keys)
+    week = time_bucket("timestamp", WEEK_MICROS)
+    numbered = with_row_index(rows.select(*k, "timestamp", "close", F.col("y_pred").alias("side")), k, ["timestamp"], bucket=week)
+    before = carry_last(numbered.withColumn("_before", F.col("side")), k, "timestamp", ["_before"], include_current=False)
+    starts = before.where(F.col("_before").isNull() | (F.col("_before") != F.col("side")))
+    following = starts.withColumn("_next", F.struct("timestamp", "close", IDX))
+    runs = carry_first(following, k, "timestamp", ["_next"], include_current=False).where("side != 0")
+    sizes = numbered.groupBy(*k).agg(F.count(F.lit(1)).alias("_rows"))
+    gain = F.col("side") * (F.col("_next")["close"] / F.col("close") - 1)
+    return join_small(runs, sizes, k).select(
+        *k,
+        F.col("timestamp").alias("entry_time"),
+        F.col("side").cast("int").alias("side"),
+        F.col("close").alias("entry_price"),
+        F.col("_next")["timestamp"].alias("exit_time"),
+        F.col("_next")["close"].alias("exit_price"),
+        (F.coalesce(F.col("_next")[IDX], F.col("_rows")) - F.col(IDX)).alias("bars"),
+        (gain - 2 * cfg.cost_bps / 10_000).alias("net_return"),
+    )

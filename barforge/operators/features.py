@@ -694,9 +694,17 @@ def feature_columns(cfg: FeatureConfig = FeatureConfig()) -> list[str]:
     return cols
 
 
-def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_emas: bool = True) -> DataFrame:
+def macro_columns(series: Sequence[str] = MACRO_SERIES) -> list[str]:
+    """The features that macro levels add: the levels, then the correlations with them."""
+    return [f"{s}_close" for s in series] + macro_correlation_columns(series)
+
+
+def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_emas: bool = True, macro: Sequence[str] = ()) -> DataFrame:
     """Every feature as a column, one row per bar, before dropping incomplete rows.
 
+    ``macro`` names series whose levels are attached to the bars; they and their
+    correlations with the close (:func:`macro_columns`) follow the others.
+
     Output: ``symbol, timestamp`` and :func:`feature_columns` in order.
 
     The window features run in three window levels, grouped by what they read:
@@ -706,9 +714,12 @@ def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_em
     same partitioning, so the whole table takes the one shuffle of
     :func:`prepare`.
     """
-    p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume"), cfg)
+    levels = [f"{s}_close" for s in macro]
+    p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume", *levels), cfg)
     if with_emas:
         p = with_ema_columns(p, cfg)
+    if macro:
+        p = add_macro_correlation(p, cfg, macro)
     level1 = p.select(
         "*",
         *returns_columns(cfg),
@@ -736,7 +747,7 @@ def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_em
     if with_emas:
         f = f.withColumn("trend_dir", trend_direction(F.col("ema_fast"), F.col("ema_slow")))
     cols = [c for c in feature_columns(cfg) if with_emas or c not in EMA_COLUMNS + ["trend_dir"]]
-    return core_rows(f).select(cfg.key, "timestamp", *cols)
+    return core_rows(f).select(cfg.key, "timestamp", *cols, *(macro_columns(macro) if macro else []))
 
 
 def complete_rows(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -765,9 +776,10 @@ def build_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> Dat
     return to_long(complete_rows(wide_features(bars, cfg), cols), cols, cfg.key)
 
 
-def kept_wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+def kept_wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), macro: Sequence[str] = ()) -> DataFrame:
     """The wide feature table restricted to bars complete in every feature."""
-    return complete_rows(wide_features(bars, cfg), feature_columns(cfg))
+    columns = feature_columns(cfg) + (macro_columns(macro) if macro else [])
+    return complete_rows(wide_features(bars, cfg, macro=macro), columns)
 
 
 # ---------------------------------------------------------------------------

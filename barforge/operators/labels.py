@@ -22,6 +22,7 @@ from barforge.functions.windows import (
     IDX,
     blocked,
     core_rows,
+    join_small,
     series_window,
     trailing,
     with_row_index,
@@ -221,7 +222,7 @@ def label_distribution(labelled: DataFrame, key: str = "symbol") -> DataFrame:
 def row_index(labelled: DataFrame, key: str = "symbol") -> DataFrame:
     """``symbol, timestamp, row_index, n_rows`` of labelled rows."""
     n = labelled.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    return labelled.select(key, "timestamp", "row_index").join(n, on=key, how="inner")
+    return join_small(labelled.select(key, "timestamp", "row_index"), n, [key])
 
 
 def select_labels(labelled: DataFrame, key: str = "symbol") -> Sequence[str]:

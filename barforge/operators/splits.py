@@ -3,8 +3,8 @@
 Folds are tables of row-index bounds per symbol, strategy and fold (ends
 exclusive). Rows are matched to folds with a bucketed range join: each
 fold range is expanded into the fixed-size row-index buckets it touches, so
-the join is an equi-join on ``(symbol, bucket)`` plus a range filter, with no
-broadcast of a growing table and no single hot key.
+the join is an equi-join on ``(symbol, bucket)`` plus a range filter. While
+there are few folds, every task gets them all and no row moves.
 """
 
 from __future__ import annotations
@@ -17,9 +17,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.functions.windows import join_small
+
 STRATEGIES = ("rolling", "expanding")
 FOLD_KEYS = ["symbol", "strategy", "fold"]
 RANGE_BUCKET_ROWS = 65_536
+#: Most folds whose means and deviations, a few kilobytes each, go to every task.
+SCALING_MAX_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,7 @@ def range_join(
         ),
     )
     keyed = rows.withColumn(b, F.floor(F.col(idx) / F.lit(bucket_rows)).cast("long"))
-    joined = keyed.join(expanded, on=[key, b], how="inner").filter(
+    joined = join_small(keyed, expanded, [key, b]).filter(
         (F.col(idx) >= F.col(start)) & (F.col(idx) < F.col(end))
     )
     return joined.drop(b)
@@ -136,7 +140,7 @@ def balanced_weights(labelled: DataFrame, folds: DataFrame, key: str = "symbol")
     cw = per_class.join(per_fold, on=g, how="inner").select(
         *g, "label", (F.col("_m") / (F.col("_k") * F.col("_c"))).alias("class_weight")
     )
-    out = rows.join(cw, on=[*g, "label"], how="inner")
+    out = join_small(rows, cw, [*g, "label"])
     return out.select(
         *g,
         "row_index",
@@ -192,7 +196,23 @@ def standardize(assembled: DataFrame, folds: DataFrame, key: str = "symbol") ->
     )
     train_part = train.select(*g, "row_index", "features").withColumn("part", F.lit("train"))
     test_part = test_rows(assembled, folds, key).select(*g, "row_index", "features").withColumn("part", F.lit("test"))
-    rows = train_part.unionByName(test_part).join(stats, on=g, how="inner")
+    rows = join_small(train_part.unionByName(test_part), stats, g, max_rows=SCALING_MAX_ROWS)
     centred = F.zip_with("features", "_mean", lambda x, m: x - m)
     scaled = F.zip_with(centred, "_sd", lambda c, s: F.when(s == 0, c).otherwise(c / s))
     return rows.select(*g, "row_index", "part", scaled.alias("scaled"))
+
+
+def label_balance(labelled: DataFrame, folds: DataFrame, key: str = "symbol") -> DataFrame:
+    """Count and share of each label (-1, 0, 1) in every fold's ``train`` and ``test`` rows; labels that a part lacks have 0."""
+    rows = labelled.select(key, "row_index", "label")
+    parts = {"train": training_rows(rows, folds, key), "test": test_rows(rows, folds, key)}
+    found = None
+    for part, own in parts.items():
+        own = own.select(key, "strategy", "fold", F.lit(part).alias("part"), "label")
+        found = own if found is None else found.union(own)
+    counts = [F.count_if(F.col("label") == label).alias(str(label)) for label in (-1, 0, 1)]
+    counts = found.groupBy(key, "strategy", "fold", "part").agg(F.count(F.lit(1)).alias("total"), *counts)
+    each = F.explode(F.array(*(F.struct(F.lit(label).alias("label"), F.col(str(label)).alias("count")) for label in (-1, 0, 1))))
+    return counts.select(key, "strategy", "fold", "part", "total", each.alias("_l")).select(
+        key, "strategy", "fold", "part", "_l.label", "_l.count", "total", (F.col("_l.count") / F.col("total")).alias("share")
+    )

@@ -144,16 +144,13 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-symbol report on the cleaned broker minute rows, unparsed times kept as NULL timestamps."""
-    candles = C.distinct_messages(_tables(spark, data_dir).candles)
-    parsed = C.with_parsed(candles).filter(C.valid_prices(candles)).withColumn(
-        "volume", F.coalesce(F.col("volume"), F.lit(0).cast("long"))
-    )
-    payload = ["candle_id", "open", "high", "low", "close", "volume"]
-    timed = C.first_received(parsed.filter(F.col("ts").isNotNull()), ["symbol", "ts"], payload)
-    untimed = parsed.filter(F.col("ts").isNull()).select("symbol", "ts", *payload)
-    rows = timed.unionByName(untimed).withColumnRenamed("ts", "timestamp")
-    return B.validate_bars(rows)
+    """Per-symbol report on the minute rows that bars are built from, and on valid candles whose time does not parse."""
+    t = _tables(spark, data_dir)
+    candles = C.distinct_messages(t.candles)
+    untimed = C.with_parsed(candles).filter(C.valid_prices(candles) & F.col("ts").isNull())
+    rows = minute_rows(t.candles, t.day_files, t.instruments).drop("source")
+    payload = ["open", "high", "low", "close", "volume"]
+    return B.validate_bars(rows.unionByName(untimed.select("symbol", F.col("ts").alias("timestamp"), *payload).select(rows.columns)))
 
 
 def resample_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:

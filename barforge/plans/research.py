@@ -21,8 +21,9 @@ from barforge.plans.load import LoadConfig, build_bars
 from barforge.session import cut_lineage
 from barforge.sources.archive import read_day_files
 from barforge.sources.candles import read_candles, read_instruments
+from barforge.sources.history import read_history
 from barforge.sources.ingest import read_ingest_log
-from barforge.sources.macro import read_macro_quotes
+from barforge.sources.macro import read_macro_quotes, read_macro_ticks
 
 
 class Tables:
@@ -51,6 +52,14 @@ class Tables:
     def macro_quotes(self) -> DataFrame:
         return read_macro_quotes(self.spark, self.path("macro_quotes"))
 
+    @property
+    def macro_ticks(self) -> DataFrame:
+        return read_macro_ticks(self.spark, self.path("macro_ticks"))
+
+    @property
+    def stored_bars(self) -> DataFrame:
+        return read_history(self.spark, self.path("stored_bars"))
+
     @property
     def ingest_log(self) -> DataFrame:
         return read_ingest_log(self.spark, self.path("ingest_log"))
