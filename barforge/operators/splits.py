@@ -131,17 +131,19 @@ def tuning_holdout(labelled: DataFrame, folds: DataFrame, fraction: float = 0.8,
     )
 
 
+def class_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group and label present: ``class_weight = m / (classes present * count of the label)`` over the group's m rows."""
+    keys = list(keys)
+    per_class = rows.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("_c"))
+    per_group = per_class.groupBy(*keys).agg(F.sum("_c").alias("_m"), F.count(F.lit(1)).alias("_k"))
+    return per_class.join(per_group, on=keys).select(*keys, "label", (F.col("_m") / (F.col("_k") * F.col("_c"))).alias("class_weight"))
+
+
 def balanced_weights(labelled: DataFrame, folds: DataFrame, key: str = "symbol") -> DataFrame:
-    """Per training row: ``class_weight = m / (classes present * count of its class)`` and ``weight`` = that x ``sample_weight``."""
+    """Per training row of each fold its ``class_weight`` and ``weight`` = that x ``sample_weight``."""
     rows = training_rows(labelled.select(key, "row_index", "label", "sample_weight"), folds, key)
     g = [key, "strategy", "fold"]
-    per_class = rows.groupBy(*g, "label").agg(F.count(F.lit(1)).alias("_c"))
-    per_fold = per_class.groupBy(*g).agg(F.sum("_c").alias("_m"), F.count(F.lit(1)).alias("_k"))
-    cw = per_class.join(per_fold, on=g, how="inner").select(
-        *g, "label", (F.col("_m") / (F.col("_k") * F.col("_c"))).alias("class_weight")
-    )
-    out = join_small(rows, cw, [*g, "label"])
-    return out.select(
+    return join_small(rows, class_weights(rows, g), [*g, "label"]).select(
         *g,
         "row_index",
         "label",

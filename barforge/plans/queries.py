@@ -585,14 +585,15 @@ def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(spark, lab, folds, assembled)[0]
 
 
-def train_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_walk_forward(spark: SparkSession, data_dir: str, cfg: MD.TrainConfig = TRAIN_CFG) -> DataFrame:
     """Tune once per strategy, train the three models on every fold, refit on all rows; return fold predictions."""
     lab, folds, assembled = _training_inputs(spark, data_dir)
-    _, tuned = _tuned(spark, lab, folds, assembled)
-    preds = cut_lineage(MD.walk_forward(spark, assembled, lab, folds, TRAIN_CFG, tuned))
+    _, tuned = _tuned(spark, lab, folds, assembled, cfg)
     out = fresh_path(spark, "walk-forward")
+    preds, models = MD.train_folds(MD.FoldInputs(assembled, lab, folds), out, cfg, tuned)
+    models.write.parquet(f"{out}/fold_models")
     E.classification_metrics(preds).select(*E.GROUP, "accuracy", "f1_macro").write.mode("overwrite").parquet(f"{out}/fold_scores")
-    MD.final_refit(spark, assembled, lab, folds, f"{out}/models", TRAIN_CFG, tuned).write.mode("overwrite").parquet(f"{out}/refits")
+    MD.final_refit(spark, assembled, lab, folds, f"{out}/refitted", cfg, tuned).write.mode("overwrite").parquet(f"{out}/refits")
     return preds
 
 

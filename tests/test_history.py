@@ -17,6 +17,7 @@ from barforge.operators.drift import decile_edges, feature_drift
 from barforge.operators.evaluation import trade_ledger
 from barforge.operators.features import FeatureConfig, macro_correlation
 from barforge.operators.labels import LabelConfig, macro_weight
+from barforge.plans.history import pooled
 from barforge.sources.history import fill_history, judge_history
 from barforge.sources.macro import MACRO_SERIES, attach_levels, attach_macro, tick_changes
 
@@ -161,3 +162,10 @@ def test_deciles_of_few_values(spark):
     values = spark.createDataFrame([("x", 1.0)] * 3 + [("x", 2.0), ("y", 7.0)], "k string, value double")
     assert {r.k: r.edges for r in decile_edges(values, ["k"]).collect()} == {"x": [1.0, 2.0], "y": [7.0]}
     assert decile_edges(values.where(F.lit(False)), ["k"]).count() == 0
+
+
+def test_pooled_rows_are_numbered_by_time(spark):
+    rows = spark.createDataFrame([(s, at(5 * i), 7) for i in range(0, 900, 3) for s in ("AB" if i % 2 else "B")], "symbol string, timestamp timestamp, row_index long")
+    found = pooled(rows).collect()
+    assert len(found) == rows.count() and all(r.timestamp == at(15 * r.row_index) for r in found)
+

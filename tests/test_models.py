@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from barforge.operators import models as MD
 from barforge.operators import splits as S
+from barforge.plans.history import keep_fold_models, train_pool
 
 N = 600
 
@@ -74,3 +77,63 @@ def test_assemble_refuses_targets(spark):
         S.assemble_features(df, ["close", "future_log_return"])
     out = S.assemble_features(df, ["close"]).collect()[0]
     assert out["features"] == [1.0]
+
+
+SMALL = MD.TrainConfig(boost=MD.BoostParams(n_estimators=4, max_depth=2), rf_trees=5, rf_depth=3, tune_trials=3)
+
+
+def training_inputs(spark):
+    lab = labelled(spark, True)
+    folds = S.fold_bounds(S.row_counts(lab), S.SplitConfig(test_splits=2, rolling_window=300, expanding_window=300))
+    return lab, folds, S.tuning_holdout(lab, folds)
+
+
+def small_search(rng):
+    return MD.BoostParams(n_estimators=int(rng.randint(2, 5)), max_depth=2)
+
+
+def test_search_and_refit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MD, "sample_params", small_search)
+    lab, folds, holdout = training_inputs(spark)
+    trials = MD.tune_boosting(spark, lab, holdout, SMALL)
+    rows = trials.collect()
+    assert len(rows) == 6 and {r.trial for r in rows} == {1, 2, 3} and all(r.f1 > 0.6 for r in rows)
+    (best, other) = MD.best_trials(trials).orderBy("strategy").collect()
+    assert best.best_f1 == other.best_f1 == max(r.f1 for r in rows) and best.trials == 3
+    refits = MD.final_refit(spark, lab, lab, folds, str(tmp_path), SMALL, MD.params_by_pair(MD.best_trials(trials)))
+    found = MD.predict_labels(spark, refits, lab).join(lab.select("timestamp", "label"), "timestamp")
+    assert refits.count() == 6 and found.count() == 6 * N
+    right = found.groupBy("model_key").agg({"*": "count"}).count()
+    assert right == 6 and found.where("y_pred = label").count() > 0.7 * 6 * N
+
+
+def test_kept_fold_models_score_the_same(spark, monkeypatch):
+    monkeypatch.setattr(MD, "sample_params", small_search)
+    lab, folds, _ = training_inputs(spark)
+    found = keep_fold_models(lab.drop("future_return"), lab, folds, SMALL).collect()
+    assert {(r.model, r.strategy, r.fold) for r in found} == {(m, s, f) for m in MD.MODELS for s in S.STRATEGIES for f in (1, 2)}
+    assert all(r.changed == 0 and r.test_rows == 150 and r.accuracy > 0.6 for r in found)
+    assert {r.train_to for r in found if r.fold == 1} == {dt.datetime(2024, 1, 1) + dt.timedelta(minutes=5 * 299)}
+
+
+def test_a_pool_is_cut_by_time(spark, monkeypatch):
+    monkeypatch.setattr(MD, "sample_params", small_search)
+    lab = labelled(spark, True)
+    late = lab.where("row_index >= 400").selectExpr("'Y' symbol", "row_index - 400 row_index", "timestamp", "features", "label", "sample_weight", "future_return")
+    both = lab.union(late)
+    splits = S.SplitConfig(test_splits=2, rolling_window=300, expanding_window=300)
+    preds = train_pool(both.drop("future_return"), both, splits, replace(SMALL, models=("random_forest",))).toPandas()
+    assert len(preds) == 2 * (300 + 200) and not preds.duplicated(["strategy", "fold", "symbol", "timestamp"]).any()
+    assert (preds["y_pred"] == preds["y_true"]).mean() > 0.6
+    first, last = (preds.groupby(["strategy", "fold"])["timestamp"].agg(f).unstack() for f in ("min", "max"))
+    assert (last[1] < first[2]).all()
+
+
+def test_search_stops_in_time(spark, monkeypatch):
+    draws = iter([2, *[3000] * 5])
+    monkeypatch.setattr(MD, "sample_params", lambda rng: MD.BoostParams(n_estimators=next(draws), max_depth=2))
+    lab, _, holdout = training_inputs(spark)
+    started = time.monotonic()
+    found = MD.tune_boosting(spark, lab, holdout, replace(SMALL, tune_trials=6, tune_timeout_s=25))
+    assert {r.n_estimators for r in found.collect()} == {2}
+    assert time.monotonic() - started < 50
