@@ -17,9 +17,12 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+from barforge.llm.wordhash import chunks
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (1_000_003_567, 1_400_305_337)
@@ -134,3 +137,21 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """
     new: dict[str, Column] = {to: fingerprint_of(F.col(text).cast("string")) for text, to in columns.items()}
     return docs.withColumns(new)
+
+
+def fingerprint_texts(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """As :func:`add_fingerprints`, but without the text columns, which so need not come back from the workers.
+
+    Texts are hashed in slices of about two megabytes, whatever the size of a batch.
+    """
+    texts = docs.withColumns({c: F.col(c).cast("string") for c in columns})
+    others = [c for c in docs.columns if c not in columns and c not in columns.values()]
+
+    def run(batches):
+        for b in batches:
+            for c in chunks(b, next(iter(columns))):
+                found = [pa.array([fingerprint(PrefixHashes(x.as_py())) for x in c.column(text)], pa.string()) for text in columns]
+                yield pa.RecordBatch.from_arrays([*(c.column(o) for o in others), *found], names=[*others, *columns.values()])
+
+    schema = StructType([*(docs.schema[o] for o in others), *(StructField(to, StringType()) for to in columns.values())])
+    return texts.mapInArrow(run, schema)

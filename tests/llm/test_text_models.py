@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barforge.llm.bpe import decode_ids, encode_texts, ids_digest
-from barforge.llm.fingerprints import PrefixHashes, add_fingerprints, common_extension, fingerprint, likeness
+from barforge.llm.fingerprints import PrefixHashes, add_fingerprints, common_extension, fingerprint, fingerprint_texts, likeness
 from barforge.llm.language_model import score_texts, train_trigrams
 from barforge.llm.toxicity import toxicity, train_toxicity
 
@@ -130,3 +130,11 @@ def test_toxicity_without_toxic_texts(docs, no_docs):
         model = train_toxicity(table, table.select("doc_id", F.lit(None).cast("boolean").alias("toxic")))
         assert {r.score < 0.5 for r in docs.select(toxicity(F.col("text"), model).alias("score")).collect()} == {True}
     assert no_docs.select(toxicity(F.col("text"), model)).count() == 0
+
+
+def test_fingerprints_without_their_texts(docs, no_docs):
+    both = fingerprint_texts(docs.withColumn("again", F.col("text")), {"text": "mark", "again": "key"})
+    assert set(both.columns) == {"doc_id", "source", "lang", "id", "mark", "key"}
+    expected = {r.doc_id: r.mark for r in add_fingerprints(docs, {"text": "mark"}).collect()}
+    assert {r.doc_id: r.mark for r in both.collect()} == expected == {r.doc_id: r.key for r in both.collect()}
+    assert fingerprint_texts(no_docs, {"text": "mark"}).count() == 0
