@@ -224,8 +224,7 @@ def _links(ids: np.ndarray, side: np.ndarray, found: np.ndarray, starts: np.ndar
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``a`` and ``b`` that connect all documents that may link."""
     postings = sets.select("id", "n", "matches", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("id").alias("x"), F.max("id").alias("y")).where("x != y")
-    shared = stored(shared.select("shingle", "documents"), "shared-shingles")
+    shared = stored(postings.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"), "shared-shingles")
     postings = stored(postings.join(shared, "shingle"), "shared-postings")
 
     # Few documents have most shared shingles: each pair of them is counted.
@@ -256,7 +255,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     classes = full.groupBy("content").agg(F.min("id").alias("node"))
     own = stored(full.select("id", "content").join(classes, "content").select("id", "node"), "text-classes")
 
-    near = _candidates(full, percent)
+    alone = full.join(classes, "content").where(F.col("id") == F.col("node")).drop("node")  # copies need no candidates of their own
+    near = _candidates(alone, percent)
     # Ids whose every text another id stands for need no comparison.
     leading = own.groupBy("id").agg(F.max(F.col("id") == F.col("node")).alias("leads")).where("leads")
     clusters = connected_components(near).join(leading.select(F.col("id").alias("node")), "node", "left_semi")

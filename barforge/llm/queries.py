@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from barforge.llm.bpe import decode_ids, encode_texts, ids_digest
 from barforge.llm.chat import rotate_speakers
-from barforge.llm.components import numbered
 from barforge.llm.exact_copies import exact_copies
 from barforge.llm.jaccard_join import similar_groups
 from barforge.llm.language_model import score_texts, train_trigrams
@@ -102,11 +101,15 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     Near copies are what links of 80 of 100 shared five-word shingles connect,
     upper and lower case alike. Texts without a word are copies of each other.
     """
-    docs = _table(spark, data_dir, "documents")
-    rows = numbered(docs.select("doc_id", "source", _packed_words().alias("words"), F.lower("text").alias("text")), "packed-texts")
-    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(-1)
-    groups = similar_groups(rows, key="row").select("row", group.alias("copies"))
-    return pack_documents(rows.drop("text").join(groups, "row"), F.col("words"), F.col("source"), F.col("copies"))
+    docs = _table(spark, data_dir, "documents").where("text is not null")
+    text = F.lower("text")
+    # Documents without an id are known by a number of their text.
+    key = F.coalesce("doc_id", F.xxhash64(text).bitwiseOR(F.lit(-(2**63))))
+    groups = similar_groups(docs.select(key.alias("key"), text.alias("text")), key="key")
+    copies = F.max(F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(-1)).alias("copies")
+    groups = groups.groupBy("key").agg(copies)
+    rows = docs.select(key.alias("key"), "doc_id", "source", _packed_words().alias("words")).join(groups, "key")
+    return pack_documents(rows, F.col("words"), F.col("source"), F.col("copies"))
 
 
 def _packed_words() -> Column:
