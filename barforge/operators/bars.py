@@ -295,3 +295,33 @@ __all__ = [
     "time_bucket",
     "Window",
 ]
+
+
+def reconcile_sources(broker: DataFrame, archive: DataFrame) -> DataFrame:
+    """Compare the bars of two sources per symbol and UTC day on which both have some.
+
+    ``common_bars``, ``broker_only`` and ``archive_only`` count slots. The close
+    differences (relative to the broker's close) and the volumes cover the
+    common slots; without one the differences are NULL and the volumes 0.
+    """
+    both = broker.select("symbol", "timestamp", F.struct("close", "volume").alias("_b"), F.lit(None).alias("_a")).unionByName(
+        archive.select("symbol", "timestamp", F.lit(None).alias("_b"), F.struct("close", "volume").alias("_a"))
+    )
+    slots = both.groupBy("symbol", "timestamp").agg(F.max("_b").alias("_b"), F.max("_a").alias("_a"))
+    has_b, has_a = F.col("_b").isNotNull(), F.col("_a").isNotNull()
+    diff = F.when(has_b & has_a, F.abs(div(F.col("_a.close"), F.nullif(F.col("_b.close"), F.lit(0.0))) - 1))
+    day = F.date_from_unix_date(F.floor(micros("timestamp") / F.lit(MICROS_PER_DAY)).cast("int"))
+
+    def volume(source: str):
+        return F.coalesce(F.sum(F.when(has_b & has_a, F.col(f"{source}.volume"))), F.lit(0)).cast("long")
+
+    days = slots.groupBy("symbol", day.alias("day")).agg(
+        F.count_if(has_b & has_a).alias("common_bars"),
+        F.count_if(has_b & ~has_a).alias("broker_only"),
+        F.count_if(has_a & ~has_b).alias("archive_only"),
+        F.avg(diff).alias("mean_close_diff"),
+        F.max(diff).alias("max_close_diff"),
+        volume("_b").alias("broker_volume"),
+        volume("_a").alias("archive_volume"),
+    )
+    return days.where((F.col("common_bars") + F.col("broker_only") > 0) & (F.col("common_bars") + F.col("archive_only") > 0))

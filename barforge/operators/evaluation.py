@@ -16,11 +16,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.columns import div
-from barforge.functions.windows import IDX, WEEK_MICROS, carry_first, carry_last, index_bucket, join_small, running_product, time_bucket, with_row_index
+from barforge.functions.windows import (
+    IDX,
+    WEEK_MICROS,
+    blocked,
+    carry_first,
+    carry_last,
+    core_rows,
+    index_bucket,
+    join_small,
+    running_product,
+    series_window,
+    time_bucket,
+    with_row_index,
+)
 from barforge.operators.splits import test_rows
 
 GROUP = ["symbol", "model", "strategy", "fold"]
@@ -40,6 +53,15 @@ class EvalConfig:
 RULE_MODELS = ("momentum", "trend", "breakout")
 
 
+def rule_positions() -> Column:
+    """What each rule predicts for a feature row: an array of ``model`` and ``y_pred``."""
+    return F.array(
+        F.struct(F.lit("momentum").alias("model"), F.signum(F.col("return")).cast("int").alias("y_pred")),
+        F.struct(F.lit("trend").alias("model"), F.col("trend_dir").cast("int").alias("y_pred")),
+        F.struct(F.lit("breakout").alias("model"), (F.col("breakout_up") - F.col("breakout_down")).cast("int").alias("y_pred")),
+    )
+
+
 def rule_predictions(labelled: DataFrame, folds: DataFrame, key: str = "symbol") -> DataFrame:
     """Stand-in predictions of three fixed rules on every fold's test rows.
 
@@ -51,11 +73,6 @@ def rule_predictions(labelled: DataFrame, folds: DataFrame, key: str = "symbol")
         folds,
         key,
     )
-    preds = F.array(
-        F.struct(F.lit("momentum").alias("model"), F.signum(F.col("return")).cast("int").alias("y_pred")),
-        F.struct(F.lit("trend").alias("model"), F.col("trend_dir").cast("int").alias("y_pred")),
-        F.struct(F.lit("breakout").alias("model"), (F.col("breakout_up") - F.col("breakout_down")).cast("int").alias("y_pred")),
-    )
     return rows.select(
         key,
         "strategy",
@@ -64,7 +81,7 @@ def rule_predictions(labelled: DataFrame, folds: DataFrame, key: str = "symbol")
         "timestamp",
         F.col("label").cast("int").alias("y_true"),
         "future_return",
-        F.explode(preds).alias("_p"),
+        F.explode(rule_positions()).alias("_p"),
     ).select(
         key,
         F.col("_p.model").alias("model"),
@@ -296,3 +313,42 @@ def trade_ledger(rows: DataFrame, cfg: EvalConfig = EvalConfig(), keys: Sequence
         (F.coalesce(F.col("_next")[IDX], F.col("_rows")) - F.col(IDX)).alias("bars"),
         (gain - 2 * cfg.cost_bps / 10_000).alias("net_return"),
     )
+
+
+def rule_returns(kept: DataFrame, cfg: EvalConfig = EvalConfig(), key: str = "symbol") -> DataFrame:
+    """What each rule earns on every bar by the position taken at the bar before: ``symbol, timestamp, model, net_return``.
+
+    Changing the position costs ``cost_bps`` per unit, paid on the first bar it
+    is held. A symbol's first bar earns nothing.
+    """
+    numbered = with_row_index(kept.select(key, "timestamp", "close", rule_positions().alias("_rules")), [key], ["timestamp"])
+    w = series_window(key)
+    lagged = core_rows(
+        blocked(numbered, before=2, keys=[key]).select(
+            "*", F.lag("close").over(w).alias("_close"), F.lag("_rules").over(w).alias("_held"), F.lag("_rules", 2).over(w).alias("_left")
+        )
+    )
+    rows = lagged.select(key, "timestamp", "close", "_close", "_held", "_left", F.posexplode("_rules").alias("_at", "_rule"))
+    held, left = (F.coalesce(F.get(F.col(c), F.col("_at"))["y_pred"], F.lit(0)) for c in ("_held", "_left"))
+    gain = held * (F.col("close") / F.col("_close") - 1) - F.abs(held - left) * F.lit(cfg.cost_bps / 10_000)
+    return rows.select(key, "timestamp", F.col("_rule.model").alias("model"), F.coalesce(gain, F.lit(0.0)).alias("net_return"))
+
+
+def portfolio_report(returns: DataFrame, cfg: EvalConfig = EvalConfig(), key: str = "symbol") -> DataFrame:
+    """Per model and UTC year, the results of holding all symbols with a bar in equal parts.
+
+    ``returns`` is shaped like :func:`rule_returns`. Equity and drawdown start anew each year.
+    """
+    year = F.year(F.date_from_unix_date(time_bucket("timestamp").cast("int")))
+    g = ["model", "year"]
+    symbols = returns.select("model", year.alias("year"), key).distinct().groupBy(*g).agg(F.count(F.lit(1)).alias("symbols"))
+    portfolio = returns.groupBy("model", "timestamp").agg(F.avg("net_return").alias("net_return")).withColumn("year", year)
+    curves = drawdowns(equity_curve(portfolio, cfg, g, "timestamp", time_bucket("timestamp", WEEK_MICROS)))
+    ratio = div(F.avg("net_return"), F.nullif(F.stddev_pop("net_return"), F.lit(0.0))) * F.lit(math.sqrt(cfg.periods_per_year))
+    years = curves.groupBy(*g).agg(
+        (F.max_by("equity", "timestamp") - 1).alias("total_return"),
+        F.min("drawdown").alias("max_drawdown"),
+        F.coalesce(ratio, F.lit(0.0)).alias("sharpe"),
+        F.avg(F.when(F.col("net_return") > 0, 1.0).otherwise(0.0)).alias("winrate"),
+    )
+    return symbols.join(years, g)

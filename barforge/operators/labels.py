@@ -227,3 +227,27 @@ def row_index(labelled: DataFrame, key: str = "symbol") -> DataFrame:
 
 def select_labels(labelled: DataFrame, key: str = "symbol") -> Sequence[str]:
     return [key, "timestamp", *TARGET_COLUMNS]
+
+
+def compare_settings(rows: DataFrame, horizons: Sequence[int], thresholds: Sequence[float], cost: float, cfg: LabelConfig = LabelConfig()) -> DataFrame:
+    """Label shares for every pair of a horizon and a threshold, and how often the move exceeds ``cost``.
+
+    All horizons look ahead in one layout of the rows. A row without a close
+    that far ahead does not count for that horizon.
+    """
+    numbered = with_row_index(rows.select(cfg.key, "timestamp", "close"), [cfg.key], ["timestamp"])
+    p = blocked(numbered, after=max(horizons), block_rows=cfg.block_rows, keys=[cfg.key])
+
+    def move(horizon: int) -> Column:
+        later = F.lead("close", horizon).over(series_window(cfg.key))
+        return F.when((F.col("close") > 0) & (later > 0), later / F.col("close") - 1).alias(f"_move_{horizon}")
+
+    moves = core_rows(p.select("*", *[move(h) for h in horizons]))
+    each = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_move_{h}").alias("move")) for h in horizons]))
+    long = moves.select(cfg.key, each.alias("_m")).select(cfg.key, "_m.*").where(F.col("move").isNotNull())
+    labels = [F.struct(F.lit(float(t)).alias("threshold"), direction_label(F.col("move"), t).alias("label")) for t in thresholds]
+    settings = long.select(cfg.key, "horizon", "move", F.explode(F.array(*labels)).alias("_l")).select(cfg.key, "horizon", "move", "_l.*")
+    shares = [(F.count_if(F.col("label") == v) / F.count(F.lit(1))).alias(f"{name}_share") for v, name in ((-1, "down"), (0, "flat"), (1, "up"))]
+    return settings.groupBy(cfg.key, "horizon", "threshold").agg(
+        F.count(F.lit(1)).alias("rows"), *shares, (F.count_if(F.abs("move") > cost) / F.count(F.lit(1))).alias("covered_share")
+    )

@@ -16,14 +16,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.functions.columns import MICROS_PER_DAY, micros
 from barforge.operators.bars import fill_gaps, resample_ohlcv, source_fallback
 from barforge.session import cut_lineage, fresh_path, path_exists
-from barforge.sources.archive import archive_minutes, decode_records
-from barforge.sources.candles import clean_candles
+from barforge.sources.archive import archive_minutes, decode_records, file_day
+from barforge.sources.candles import clean_candles, parse_open_time
 from barforge.sources.storage import (
     BAR_COLUMNS,
     BAR_SCHEMA,
@@ -116,6 +118,21 @@ def load_bars(
     return LoadResult(stored, parquet_path, csv_path)
 
 
+def within_years(candles: DataFrame, day_files: DataFrame, start_year: int, end_year: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Only candles whose time and archive files whose day lie in these UTC years, both included.
+
+    Without ``end_year`` the range ends with the current year. Files are chosen
+    by their path, so no other file is decoded.
+    """
+    end_year = datetime.now(timezone.utc).year if end_year is None else end_year
+    if end_year < start_year:
+        raise ValueError(f"the range ends in {end_year}, before it starts in {start_year}")
+    first, after = date(start_year, 1, 1), date(end_year + 1, 1, 1)
+    day = F.floor(micros(parse_open_time(F.col("open_time"))) / F.lit(MICROS_PER_DAY))
+    in_range = (day >= F.unix_date(F.lit(first))) & (day < F.unix_date(F.lit(after)))
+    return candles.where(in_range), day_files.where((file_day() >= F.lit(first)) & (file_day() < F.lit(after)))
+
+
 def stored_last_bars(stored: DataFrame) -> DataFrame:
     """Per symbol: the stored maximum timestamp and that bar's prices."""
     return stored.groupBy("symbol").agg(

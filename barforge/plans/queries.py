@@ -9,6 +9,7 @@ and return what they stored, read back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace as _replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from barforge.operators import labels as L
 from barforge.operators import models as MD
 from barforge.operators import splits as S
 from barforge.plans import research as R
-from barforge.plans.load import load_bars as run_load, minute_rows, raw_bars
+from barforge.plans.load import load_bars as run_load, minute_rows, raw_bars, within_years
 from barforge.session import cut_lineage, ensure_utc, fresh_path
 from barforge.sources import archive as A
 from barforge.sources import candles as C
@@ -59,6 +60,19 @@ def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_load(spark, t.candles, t.day_files, t.instruments).bars
 
 
+def load_year_range(spark: SparkSession, data_dir: str, start_year: int = 2006, end_year: int | None = None) -> DataFrame:
+    """The bar load over a range of calendar years only, as if no other data existed."""
+    t = _tables(spark, data_dir)
+    return run_load(spark, *within_years(t.candles, t.day_files, start_year, end_year), t.instruments).bars
+
+
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, how far the archive's bars differ from the broker's."""
+    t = _tables(spark, data_dir)
+    broker, archive = C.clean_candles(t.candles), A.decode_candle_files(t.day_files, t.instruments)
+    return B.reconcile_sources(B.resample_ohlcv(broker, CFG.load.timeframe), B.resample_ohlcv(archive, CFG.load.timeframe))
+
+
 def clean_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, valid, de-duplicated broker minute candles."""
     return C.clean_candles(_tables(spark, data_dir).candles)
@@ -519,6 +533,17 @@ def write_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- strategy backtest ----------------------------------------------------------
 
 
+def compare_label_settings(
+    spark: SparkSession,
+    data_dir: str,
+    horizons: Sequence[int] = (1, 3, 6, 12, 24),
+    thresholds: Sequence[float] = (0.0, 0.0005),
+) -> DataFrame:
+    """Class balance per symbol for each label horizon and threshold, and how often the move covers entering and leaving."""
+    kept = R.kept_features(_bars(spark, data_dir), CFG).select("symbol", "timestamp", "close")
+    return L.compare_settings(cut_lineage(kept), horizons, thresholds, 2 * CFG.evaluation.cost_bps / 10_000, CFG.labels)
+
+
 def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net return, Sharpe ratio, win rate and trades of the 20-bar breakout per symbol after costs."""
     b = _bars(spark, data_dir, False)

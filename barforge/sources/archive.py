@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,11 @@ def _status_row(key: tuple, status: str) -> pd.DataFrame:
     )
 
 
+def file_day() -> Column:
+    """The day that a file's path names; NULL if there is none."""
+    return F.try_to_date(F.regexp_extract("path", PATH_PATTERN, 2), "yyyy-MM-dd")
+
+
 def decode_records(day_files: DataFrame) -> DataFrame:
     """Decompress every file: raw integer records, or one status row for a skipped file.
 
@@ -159,7 +164,7 @@ def decode_records(day_files: DataFrame) -> DataFrame:
     files = day_files.select(
         "path",
         clean_symbol(F.regexp_extract("path", PATH_PATTERN, 1)).alias("symbol"),
-        F.try_to_date(F.regexp_extract("path", PATH_PATTERN, 2), "yyyy-MM-dd").alias("day"),
+        file_day().alias("day"),
         "modification_time",
         "content",
     )

@@ -22,7 +22,7 @@ the latest version of each (symbol, bucket).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barforge.functions.columns import MICROS_PER_DAY, MICROS_PER_MINUTE, bucket_start, micros
 from barforge.functions.columns import clean_symbol
+from barforge.functions.windows import IDX, core_rows, join_small
+from barforge.operators.features import FeatureConfig, add_price_action, prepare
 from barforge.session import fresh_path, is_directory, ship_package
 from barforge.sources.candles import CANDLE_SCHEMA, parse_open_time, valid_prices
 
@@ -204,9 +206,11 @@ def run_bar_stream(
     out_dir: str | None = None,
     allowed_lateness_us: int = ALLOWED_LATENESS_MICROS,
     max_files_per_trigger: int | None = None,
+    write: Callable[[DataFrame, int], None] | None = None,
 ) -> tuple[str, str]:
     """Run the bar stream over everything available now; return (sink folder, checkpoint folder).
 
+    ``write`` stores each micro-batch; by default its bars go to the sink folder.
     Calling it again with the same folders resumes from the checkpoint.
     """
     out = out_dir or fresh_path(spark, "stream-bars")
@@ -214,7 +218,7 @@ def run_bar_stream(
     updates = bar_updates(candle_stream(spark, candles_path, max_files_per_trigger), allowed_lateness_us)
     query = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(sink))
+        .foreachBatch(write or _write_batch(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -229,21 +233,102 @@ def stream_m5_bars(spark: SparkSession, candles_path: str, out_dir: str | None =
     return current_bars(spark, sink)
 
 
-def breakout_signals(bars: DataFrame) -> DataFrame:
-    """Donchian channel and breakout flags on the current streamed bars (final values of changed bars)."""
-    from barforge.operators.features import FeatureConfig, add_price_action, prepare
-    from barforge.functions.windows import core_rows
+OHLCV = ["open", "high", "low", "close", "volume"]
+FLAGS = ["donchian_high", "donchian_low", "breakout_up", "breakout_down"]
+SIGNAL_COLUMNS = ["symbol", "timestamp", "close", *FLAGS]
+SIGNAL_SCHEMA = (
+    "symbol string, timestamp timestamp, open double, high double, low double, close double, volume long, "
+    "donchian_high double, donchian_low double, breakout_up int, breakout_down int"
+)
 
+
+def _flagged(bars: DataFrame) -> DataFrame:
+    """Bars with their position, channel and breakout flags; other columns are kept."""
     cfg = FeatureConfig()
-    p = prepare(bars.select("symbol", "timestamp", "open", "high", "low", "close", "volume"), cfg, before=cfg.channel_window)
-    f = add_price_action(p, cfg)
-    return core_rows(f).select("symbol", "timestamp", "close", "donchian_high", "donchian_low", "breakout_up", "breakout_down")
+    return core_rows(add_price_action(prepare(bars, cfg, before=cfg.channel_window), cfg))
+
+
+def breakout_signals(bars: DataFrame) -> DataFrame:
+    """Donchian channel and breakout flags of a whole bar table."""
+    return _flagged(bars.select("symbol", "timestamp", *OHLCV)).select(*SIGNAL_COLUMNS)
+
 
+def _latest_signals(spark: SparkSession, signals: str, before: int | None = None) -> DataFrame:
+    """Each bar with its last written flags, at most from batches earlier than ``before``."""
+    rows = spark.read.schema(f"{SIGNAL_SCHEMA}, batch_id long").parquet(f"{signals}/batch=*")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    latest = rows.groupBy("symbol", "timestamp").agg(F.max_by(F.struct(*OHLCV, *FLAGS), "batch_id").alias("_s"))
+    return latest.select("symbol", "timestamp", "_s.*")
 
-def stream_breakout_signals(spark: SparkSession, candles_path: str, out_dir: str | None = None) -> DataFrame:
-    """Run the candle stream and flag breakouts on the resulting bars; signals are written next to the bars."""
+
+def current_signals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The flags of every bar as they are after the last micro-batch."""
+    return _latest_signals(spark, f"{out_dir}/signals").select(*SIGNAL_COLUMNS)
+
+
+def _write_signals(out: str, allowed_lateness_us: int):
+    """Writes a micro-batch's bars and the signals that they change.
+
+    A changed bar also changes the channels of the 20 bars after it, so each
+    batch keeps the bars that late candles may still reach, and 20 bars before
+    them, for the next one. If a bar older than that changes, the batch starts
+    from all bars written so far. A batch reads only what earlier ones wrote
+    and overwrites its own folders, so it can be repeated after a stop.
+    """
+    write_bars = _write_batch(f"{out}/updates")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_bars(batch, batch_id)
+        spark = batch.sparkSession
+        changed = spark.read.schema(UPDATE_SCHEMA).parquet(f"{out}/updates/batch={batch_id}")
+        changed = changed.select("symbol", F.timestamp_micros("bucket_us").alias("timestamp"), *OHLCV)
+        oldest, newest = changed.select(F.min(micros("timestamp")), F.max(micros("timestamp"))).first()
+        known, settled = spark.createDataFrame([], SIGNAL_SCHEMA), None
+        if batch_id:
+            known = spark.read.schema(f"{SIGNAL_SCHEMA}, settled_us long").parquet(f"{out}/open-bars/batch={batch_id - 1}")
+            settled = known.agg(F.max("settled_us")).first()[0]
+            if settled is not None and oldest is not None and oldest < settled:
+                known, settled = _latest_signals(spark, f"{out}/signals", before=batch_id), None
+        edge = max((x for x in (settled, newest and newest - 2 * allowed_lateness_us) if x is not None), default=None)
+
+        old = known.select("symbol", "timestamp", F.struct(*OHLCV, *FLAGS).alias("_old"))
+        new = changed.select("symbol", "timestamp", F.struct(*OHLCV).alias("_new"))
+        bars = old.join(new, ["symbol", "timestamp"], "full").select(
+            "symbol", "timestamp", "_old", *[F.coalesce(F.col(f"_new.{c}"), F.col(f"_old.{c}")).alias(c) for c in OHLCV]
+        )
+        # Bars before the settled time only lead up to the others: their own channels reach further back.
+        fixed = micros("timestamp") < F.lit(settled) if settled is not None else F.lit(False)
+        flags = [F.when(fixed, F.col(f"_old.{c}")).otherwise(F.col(c)).alias(c) for c in FLAGS]
+        rows = _flagged(bars).select("symbol", "timestamp", *OHLCV, *flags, "_old", IDX).persist()
+        differs = ~F.struct(*OHLCV, *FLAGS).eqNullSafe(F.col("_old"))
+        signals = rows.where(differs).select("symbol", "timestamp", *OHLCV, *FLAGS, F.lit(batch_id).cast("long").alias("batch_id"))
+        signals.write.mode("overwrite").parquet(f"{out}/signals/batch={batch_id}")
+
+        edge_us = F.lit(edge).cast("long")
+        last = rows.where(micros("timestamp") < edge_us).groupBy("symbol").agg(F.max(IDX).alias("_last"))
+        lead = F.col("_last").isNull() | (F.col(IDX) > F.col("_last") - FeatureConfig().channel_window)
+        kept = join_small(rows, last, ["symbol"], "left").where(lead)
+        kept.select("symbol", "timestamp", *OHLCV, *FLAGS, edge_us.alias("settled_us")).write.mode("overwrite").parquet(
+            f"{out}/open-bars/batch={batch_id}"
+        )
+        rows.unpersist()
+
+    return write
+
+
+def stream_breakout_signals(
+    spark: SparkSession,
+    candles_path: str,
+    out_dir: str | None = None,
+    allowed_lateness_us: int = ALLOWED_LATENESS_MICROS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Flag breakouts on the streamed bars batch by batch, up to the end of the available input.
+
+    ``<out_dir>/signals`` receives every new or changed signal once. Calling it
+    again with the same folder goes on from the checkpoint.
+    """
     out = out_dir or fresh_path(spark, "stream-signals")
-    sink, _ = run_bar_stream(spark, candles_path, out)
-    signals = breakout_signals(current_bars(spark, sink))
-    signals.write.mode("overwrite").parquet(f"{out}/signals")
-    return spark.read.parquet(f"{out}/signals")
+    run_bar_stream(spark, candles_path, out, allowed_lateness_us, max_files_per_trigger, _write_signals(out, allowed_lateness_us))
+    return current_signals(spark, out)

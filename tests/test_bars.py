@@ -9,6 +9,7 @@ import struct
 import pytest
 
 from barforge.operators import bars as B
+from barforge.plans.load import within_years
 from barforge.sources import archive as A
 from barforge.sources import candles as C
 
@@ -145,3 +146,33 @@ def test_open_time_forms(spark):
     df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(texts)], "i int, s string")
     got = {r["i"]: r["ts"] for r in df.select("i", C.parse_open_time(df["s"]).alias("ts")).collect()}
     assert [got[i] for i in range(len(texts))] == [want for _, want in texts]
+
+
+def test_sources_compared_per_day(spark):
+    def source(rows):
+        return bars_df(spark, [("A", t(h, m), c, c, c, c, v) for h, m, c, v in rows])
+
+    broker = source([(9, 0, 10.0, 5), (9, 5, 20.0, 6), (9, 10, 30.0, 7)])
+    archive = source([(9, 0, 11.0, 50), (9, 5, 20.0, 60), (9, 15, 30.0, 70)])
+    (day,) = B.reconcile_sources(broker, archive).collect()
+    assert (day.common_bars, day.broker_only, day.archive_only) == (2, 1, 1)
+    assert (day.broker_volume, day.archive_volume) == (11, 110)
+    assert day.mean_close_diff == pytest.approx(0.05) and day.max_close_diff == pytest.approx(0.1)
+    # No common slot: no difference. No bar of one source: no row.
+    (day,) = B.reconcile_sources(broker.where("close = 10"), archive.where("volume = 60")).collect()
+    assert (day.common_bars, day.mean_close_diff, day.broker_volume) == (0, None, 0)
+    assert B.reconcile_sources(broker, archive.limit(0)).count() == 0
+
+
+def test_years_of_the_load(spark):
+    candles = spark.createDataFrame(
+        [(1, "2005-12-31 23:59:00"), (2, "2006-01-01 00:00:00"), (3, "2007-12-31 23:59:59"), (4, "2008-01-01 00:00:00"), (5, "n/a"), (6, None)],
+        "candle_id long, open_time string",
+    )
+    files = spark.createDataFrame([(f"ABC/{d}.bi5",) for d in ("2005-12-31", "2006-01-01", "2007-12-31", "2008-01-01")], "path string")
+    kept = within_years(candles, files, 2006, 2007)
+    assert [r.candle_id for r in kept[0].collect()] == [2, 3]
+    assert [r.path for r in kept[1].collect()] == ["ABC/2006-01-01.bi5", "ABC/2007-12-31.bi5"]
+    assert within_years(candles, files, 2006)[1].count() == 3
+    with pytest.raises(ValueError):
+        within_years(candles, files, 2006, 2005)

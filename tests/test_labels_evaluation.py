@@ -137,3 +137,49 @@ def test_model_summary_single_fold_std_is_null(spark):
     report = E.fold_report(preds_df(spark, [1, 0], [1, 0], [0.01, 0.0]))
     s = E.model_summary(report).collect()[0]
     assert s["f1_std"] is None and s["stability_score"] == 0.0
+
+
+def test_label_settings_equal_plain_counts(spark):
+    closes = [100 + (i * 37 % 23) / 50 for i in range(60)]
+    rows = spark.createDataFrame([("A", ts(i), c) for i, c in enumerate(closes)] + [("B", ts(0), 1.0)], "symbol string, timestamp timestamp, close double")
+    got = {(r.symbol, r.horizon, r.threshold): r for r in L.compare_settings(rows, (1, 7), (0.0, 0.001), 0.0004, L.LabelConfig(block_rows=16)).collect()}
+    assert len(got) == 4
+    for (_, h, threshold), r in got.items():
+        moves = [b / a - 1 for a, b in zip(closes, closes[h:])]
+        want = [sum(m < -threshold for m in moves), sum(abs(m) <= threshold for m in moves), sum(m > threshold for m in moves)]
+        assert r.rows == len(moves)
+        assert [r.down_share, r.flat_share, r.up_share] == pytest.approx([w / len(moves) for w in want])
+        assert r.covered_share == pytest.approx(sum(abs(m) > 0.0004 for m in moves) / len(moves))
+
+
+def test_portfolio_equals_a_plain_loop(spark):
+    start = dt.datetime(2023, 12, 31, 23, 0)
+    series = {"A": range(0, 40), "B": range(5, 30)}
+    rows, earned = [], {}
+    for s, slots in series.items():
+        before = []
+        for i in slots:
+            close, up, down = 100 + i * 7 % 11, int(i % 3 == 0), int(i % 5 == 0)
+            at = start + dt.timedelta(minutes=5 * i)
+            rows.append((s, at, float(close), 0.0, 0, up, down))
+            (c, p), (_, q) = before[-1] if before else (close, 0), before[-2] if len(before) > 1 else (0, 0)
+            earned.setdefault(at, []).append(p * (close / c - 1) - abs(p - q) * 0.0002)
+            before.append((close, up - down))
+    schema = "symbol string, timestamp timestamp, close double, return double, trend_dir int, breakout_up int, breakout_down int"
+    report = {(r.model, r.year): r for r in E.portfolio_report(E.rule_returns(spark.createDataFrame(rows, schema))).collect()}
+    assert len(report) == 6
+    for year in (2023, 2024):
+        returns = [sum(v) / len(v) for at, v in sorted(earned.items()) if at.year == year]
+        equity, peak, worst = 1.0, 0.0, 0.0
+        for r in returns:
+            equity *= 1 + r
+            peak = max(peak, equity)
+            worst = min(worst, equity / peak - 1)
+        got = report["breakout", year]
+        mean = sum(returns) / len(returns)
+        deviation = (sum((r - mean) ** 2 for r in returns) / len(returns)) ** 0.5
+        assert got.symbols == 2
+        assert [got.total_return, got.max_drawdown, got.sharpe, got.winrate] == pytest.approx(
+            [equity - 1, worst, mean / deviation * 72576**0.5, sum(r > 0 for r in returns) / len(returns)]
+        )
+        assert (report["trend", year].total_return, report["trend", year].sharpe) == (0.0, 0.0)

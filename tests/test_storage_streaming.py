@@ -135,3 +135,64 @@ def test_stream_bars_match_batch_and_restart(spark):
     assert final[dt.datetime(2024, 3, 4, 10, 10)]["close"] == 40.5
     assert final[dt.datetime(2024, 3, 4, 10, 10)]["volume"] == 5 + 5 + 2
     assert len(final) == 3
+
+
+def signal_candles(minutes, received_after=1, close=None, first_id=0):
+    # Broker candles made up for the test.
+    base = dt.datetime(2024, 3, 4)
+    rows = []
+    for i, m in enumerate(minutes):
+        price = close or 100 + (m * 37 % 101) / 10
+        at = base + dt.timedelta(minutes=m)
+        rows.append((first_id + i, "ABC", at.strftime("%Y-%m-%d %H:%M:%S"), price, price + 1, price - 1, price, 5, 3, None,
+                     at + dt.timedelta(minutes=received_after), 1))
+    return rows
+
+
+def test_signals_per_batch_survive_a_stop(spark):
+    work = tempfile.mkdtemp(prefix="signals-")
+    src, out = f"{work}/candles", f"{work}/out"
+    hour = SB.BUCKET_MICROS * 12
+
+    def step(rows):
+        spark.createDataFrame(rows, C.CANDLE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        got = SB.stream_breakout_signals(spark, src, out, allowed_lateness_us=hour)
+        want = SB.breakout_signals(SB.current_bars(spark, f"{out}/updates"))
+        got, want = sorted(map(tuple, got.collect()), key=lambda r: r[1]), sorted(map(tuple, want.collect()), key=lambda r: r[1])
+        assert got == want
+        return got
+
+    def written():
+        return spark.read.parquet(f"{out}/signals/batch=*").count()
+
+    step(signal_candles(range(0, 600)))
+    step(signal_candles(range(600, 900), first_id=1000))
+    before = written()
+    # A late candle changes one bar and the channels of the bars after it, which are written again.
+    late = step(signal_candles([870], received_after=35, close=500.0, first_id=2000) + signal_candles([902], close=50.0, first_id=2001))
+    assert late[-1][-1] == 1 and late[-1][-2] == 0
+    assert before < written() < before + 20
+    # Stopped before the last batch was marked as done: it runs again and leaves the same signals.
+    done = written()
+    last = max((f for f in os.listdir(f"{out}/checkpoint/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{out}/checkpoint/commits/{name}")
+    again = SB.stream_breakout_signals(spark, src, out, allowed_lateness_us=hour)
+    assert sorted(map(tuple, again.collect()), key=lambda r: r[1]) == late
+    assert written() == done
+
+
+def test_a_change_of_an_old_bar_starts_from_all_bars(spark):
+    out = tempfile.mkdtemp(prefix="signals-")
+    write = SB._write_signals(out, 0)
+    start = 1_709_510_400_000_000
+
+    def bars(slots, high=11.0):
+        rows = [("ABC", start + i * SB.BUCKET_MICROS, 10.0, high, 9.0, 10.0 + i % 3, 1) for i in slots]
+        return spark.createDataFrame(rows, SB.UPDATE_SCHEMA)
+
+    for batch, changed in enumerate((bars(range(60)), bars([]), bars(range(60, 70)), bars([5], high=99.0), bars([70]))):
+        write(changed, batch)
+        want = SB.breakout_signals(SB.current_bars(spark, f"{out}/updates"))
+        got = SB.current_signals(spark, out)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
