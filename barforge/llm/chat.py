@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Turns of one training text; a longer dialogue goes on in the next part, after the narrator's opening turns.
-PART_TURNS = 256
+#: Turns of one training text, which bounds a row; a longer dialogue goes on in the next part, after the narrator's opening turns.
+PART_TURNS = 10_000
 END = "<|end|>\n"
 
 

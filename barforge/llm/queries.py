@@ -150,7 +150,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spans of personal data in every document, and of terms that give it away."""
+    """Spans of personal data in every document and of terms that give it away, and the texts without them."""
     found = find_personal_data(_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
@@ -158,4 +158,5 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
         span_list("spans").alias("spans"),
         count_kind("spans", "term").alias("n_terms"),
+        F.col("clean").alias("sanitised"),
     )
