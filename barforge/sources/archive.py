@@ -84,49 +84,44 @@ def list_day_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in DECODED_SCHEMA.fields]
+    """One frame for each file, so that a task holds the records of a single file."""
     for batch in batches:
-        out = []
         meta = zip(batch["path"], batch["symbol"], batch["day"], batch["modification_time"])
         for (path, symbol, day, modified), content in zip(meta, batch["content"]):
             key = (path, symbol, day, modified)
             raw = bytes(content) if content is not None else b""
             if not raw:
-                out.append(_status_row(key, "empty"))
+                yield _status_row(key, "empty")
                 continue
             try:
                 payload = lzma.decompress(raw)
             except (lzma.LZMAError, EOFError, ValueError):
-                out.append(_status_row(key, "not_lzma"))
+                yield _status_row(key, "not_lzma")
                 continue
             if len(payload) == 0:
-                out.append(_status_row(key, "empty"))
+                yield _status_row(key, "empty")
                 continue
             if len(payload) % RECORD_BYTES:
-                out.append(_status_row(key, "truncated"))
+                yield _status_row(key, "truncated")
                 continue
             rec = np.frombuffer(payload, dtype=">i4").reshape(-1, 6).astype(np.int32)
             n = rec.shape[0]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "path": [path] * n,
-                        "symbol": [symbol] * n,
-                        "day": [day] * n,
-                        "modification_time": [modified] * n,
-                        "status": ["ok"] * n,
-                        "record": np.arange(n, dtype=np.int32),
-                        "time_ms": rec[:, 0],
-                        "open_i": rec[:, 1],
-                        "close_i": rec[:, 2],
-                        "low_i": rec[:, 3],
-                        "high_i": rec[:, 4],
-                        "volume_i": rec[:, 5],
-                    }
-                )
+            yield pd.DataFrame(
+                {
+                    "path": [path] * n,
+                    "symbol": [symbol] * n,
+                    "day": [day] * n,
+                    "modification_time": [modified] * n,
+                    "status": ["ok"] * n,
+                    "record": np.arange(n, dtype=np.int32),
+                    "time_ms": rec[:, 0],
+                    "open_i": rec[:, 1],
+                    "close_i": rec[:, 2],
+                    "low_i": rec[:, 3],
+                    "high_i": rec[:, 4],
+                    "volume_i": rec[:, 5],
+                }
             )
-        if out:
-            yield pd.concat(out, ignore_index=True)[columns]
 
 
 def _status_row(key: tuple, status: str) -> pd.DataFrame:
