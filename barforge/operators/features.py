@@ -7,13 +7,15 @@ time). The work is laid out for series of any length:
 1. rows are numbered per symbol (:func:`~barforge.functions.windows.with_row_index`);
 2. each symbol is cut into blocks of ``block_rows`` rows with a halo of the
    preceding rows that the longest frame needs (199 rows for the regimes);
-3. all window expressions run over ``Window.partitionBy(symbol, block)`` in a
-   few stacked ``select`` levels that share one shuffle and one sort;
+3. lags, ranges and channels are window functions over
+   ``Window.partitionBy(symbol, block)``, which share one shuffle and one sort;
+   rolling statistics and averages are computed from each block's arrays, at a
+   cost that doesn't grow with the window (:func:`with_block_values`);
 4. the halo copies are dropped.
 
 The exponential averages are recurrences that never forget a bar. Every block
 ends in a linear function of the averages it starts from, so a small table with
-one row per block gives each block its exact start (:func:`with_ema_columns`).
+one row per block gives each block its exact start (:func:`with_block_values`).
 
 A rolling statistic over ``n`` bars is NULL unless all ``n`` bars exist and are
 non-null, as a trailing window of a fixed number of observations should be.
@@ -23,16 +25,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barforge.functions.columns import div, finite, flag, interval_micros, round_sig
-from barforge.session import cut_lineage, ship_package
+from barforge.functions.rolling import rolling_max, rolling_mean_std, rolling_min, rolling_skew_kurtosis
+from barforge.session import ship_package
 from barforge.functions.windows import (
     BLOCK,
     CORE,
@@ -186,162 +190,123 @@ def rolling_price_columns(cfg: FeatureConfig) -> list[str]:
     return [f"rolling_{s}_{n}" for n in cfg.rolling_windows for s in ("mean", "std", "min", "max")]
 
 
-def rolling_price_stats_columns(cfg: FeatureConfig) -> list[Column]:
-    """Rolling mean, sample std, min and max of close over each window."""
-    w = _w(cfg)
-    c = F.col("close")
-    cols = []
-    for n in cfg.rolling_windows:
-        fr = trailing(w, n)
-        cols += [
-            full_rows(F.avg(c), c, fr, n).alias(f"rolling_mean_{n}"),
-            full_rows(F.stddev_samp(c), c, fr, n).alias(f"rolling_std_{n}"),
-            full_rows(F.min(c), c, fr, n).alias(f"rolling_min_{n}"),
-            full_rows(F.max(c), c, fr, n).alias(f"rolling_max_{n}"),
-        ]
-    return cols
+#: Arrays of one block of one series in time order, by column name.
+Block = dict[str, np.ndarray]
 
+#: Columns that block computations read, as far as the rows have them.
+BLOCK_INPUTS = (IDX, "close", "volume", "return", "log_return")
 
-def add_rolling_price_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    return df.select("*", *rolling_price_stats_columns(cfg))
 
+def _first(block: Block) -> int:
+    """Position in its series of a block's first row."""
+    return int(block[IDX][0]) if len(block[IDX]) else 0
 
-def rolling_return_stats_columns(cfg: FeatureConfig) -> list[Column]:
-    """Rolling mean and sample std of ``return`` (window part of :func:`add_rolling_return_stats`)."""
-    w = _w(cfg)
-    r = F.col("return")
-    cols = []
-    for n in cfg.rolling_windows:
-        fr = trailing(w, n)
-        cols += [
-            full_rows(F.avg(r), r, fr, n).alias(f"return_mean_{n}"),
-            full_rows(F.stddev_samp(r), r, fr, n).alias(f"return_std_{n}"),
-        ]
-    return cols
 
+def _zscore(x: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+    """Distance to the mean in deviations; NaN where all values are equal."""
+    return (x - mean) / np.where(std == 0, np.nan, std)
 
-def return_zscore_columns(cfg: FeatureConfig) -> list[Column]:
-    """``return_zscore_n`` from the rolling mean and std (NULL when the std is 0)."""
-    r = F.col("return")
-    return [
-        div(r - F.col(f"return_mean_{n}"), F.nullif(F.col(f"return_std_{n}"), F.lit(0.0))).alias(f"return_zscore_{n}")
-        for n in cfg.rolling_windows
-    ]
 
+def price_stats(block: Block, cfg: FeatureConfig) -> Block:
+    """Rolling mean, sample std, min and max of close over each window."""
+    x, first, out = block["close"], _first(block), {}
+    for n in cfg.rolling_windows:
+        out[f"rolling_mean_{n}"], out[f"rolling_std_{n}"] = rolling_mean_std(x, n, first)
+        out[f"rolling_min_{n}"], out[f"rolling_max_{n}"] = rolling_min(x, n, first), rolling_max(x, n, first)
+    return out
 
-def add_rolling_return_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Rolling mean, sample std and z-score of ``return`` (needs :func:`add_returns`)."""
-    return df.select("*", *rolling_return_stats_columns(cfg)).select("*", *return_zscore_columns(cfg))
 
+def _mean_std_zscore(block: Block, name: str, cfg: FeatureConfig) -> Block:
+    x, out = block[name], {}
+    for n in cfg.rolling_windows:
+        mean, std = rolling_mean_std(x, n, _first(block))
+        out |= {f"{name}_mean_{n}": mean, f"{name}_std_{n}": std, f"{name}_zscore_{n}": _zscore(x, mean, std)}
+    return out
 
-def moment_sum_columns(cfg: FeatureConfig) -> list[Column]:
-    """Per window: count, sums of the first four powers, min and max of ``return`` (window part of the moments).
 
-    Sums are the cheapest aggregates to slide over a frame; the central
-    moments follow from them in :func:`rolling_return_moments_columns`.
-    """
-    w = _w(cfg)
-    r = F.col("return")
-    cols = []
-    for n in cfg.rolling_windows:
-        fr = trailing(w, n)
-        cols += [
-            F.count(r).over(fr).alias(f"_mc_{n}"),
-            F.sum(r).over(fr).alias(f"_m1_{n}"),
-            F.sum(r * r).over(fr).alias(f"_m2_{n}"),
-            F.sum(r * r * r).over(fr).alias(f"_m3_{n}"),
-            F.sum(r * r * r * r).over(fr).alias(f"_m4_{n}"),
-            F.min(r).over(fr).alias(f"_mlo_{n}"),
-            F.max(r).over(fr).alias(f"_mhi_{n}"),
-        ]
-    return cols
+def return_stats(block: Block, cfg: FeatureConfig) -> Block:
+    """Rolling mean, sample std and z-score of ``return`` (z-score NULL when the std is 0)."""
+    return _mean_std_zscore(block, "return", cfg)
 
 
-def moment_sum_names(cfg: FeatureConfig) -> list[str]:
-    return [f"_m{k}_{n}" for n in cfg.rolling_windows for k in ("c", "1", "2", "3", "4", "lo", "hi")]
+def return_moments(block: Block, cfg: FeatureConfig) -> Block:
+    """Bias-corrected rolling skewness and excess kurtosis of ``return``."""
+    out = {}
+    for n in cfg.rolling_windows:
+        out[f"return_skew_{n}"], out[f"return_kurt_{n}"] = rolling_skew_kurtosis(block["return"], n, _first(block))
+    return out
 
 
-def rolling_return_moments_columns(cfg: FeatureConfig) -> list[Column]:
-    """Bias-corrected rolling skewness (G1) and excess kurtosis (G2) of ``return``.
+def volume_stats(block: Block, cfg: FeatureConfig) -> Block:
+    """Rolling mean, sample std and z-score of volume (z-score NULL when the std is 0)."""
+    return _mean_std_zscore(block, "volume", cfg)
 
-    The population ratios g1 = m3 / m2^1.5 and g2 = m4 / m2^2 - 3 come from the
-    central moments of the window, expanded from the power sums of
-    :func:`moment_sum_columns` (returns have a mean far below their spread,
-    so the expansion loses no meaningful precision). The sample forms are
-    ``G1 = g1 sqrt(n(n-1)) / (n-2)`` and
-    ``G2 = ((n+1) g2 + 6)(n-1) / ((n-2)(n-3))``. A window of equal values
-    gives 0 and -3; a window with a missing value gives NULL.
-    """
-    cols = []
-    for n in cfg.rolling_windows:
-        cnt, lo, hi = F.col(f"_mc_{n}"), F.col(f"_mlo_{n}"), F.col(f"_mhi_{n}")
-        mu = F.col(f"_m1_{n}") / F.lit(float(n))
-        e2, e3, e4 = (F.col(f"_m{k}_{n}") / F.lit(float(n)) for k in (2, 3, 4))
-        m2 = e2 - mu * mu
-        m3 = e3 - F.lit(3.0) * mu * e2 + F.lit(2.0) * mu * mu * mu
-        m4 = e4 - F.lit(4.0) * mu * e3 + F.lit(6.0) * mu * mu * e2 - F.lit(3.0) * mu * mu * mu * mu
-        complete = cnt == F.lit(n)
-        flat = (hi == lo) | (m2 <= F.lit(0.0))
-        if n >= 3:
-            g1 = m3 / F.pow(m2, 1.5)
-            skew = F.when(complete, F.when(flat, F.lit(0.0)).otherwise(g1 * F.lit(math.sqrt(n * (n - 1)) / (n - 2))))
-        else:
-            skew = F.lit(None).cast("double")
-        if n >= 4:
-            g2 = m4 / (m2 * m2) - F.lit(3.0)
-            kurt = F.when(
-                complete,
-                F.when(flat, F.lit(-3.0)).otherwise(
-                    (F.lit(n + 1.0) * g2 + F.lit(6.0)) * F.lit((n - 1.0) / ((n - 2.0) * (n - 3.0)))
-                ),
-            )
-        else:
-            kurt = F.lit(None).cast("double")
-        cols += [skew.alias(f"return_skew_{n}"), kurt.alias(f"return_kurt_{n}")]
-    return cols
 
+def return_volatility(block: Block, cfg: FeatureConfig) -> Block:
+    """``volatility_n``: rolling sample std of ``log_return`` (not annualised)."""
+    return {f"volatility_{n}": rolling_mean_std(block["log_return"], n, _first(block))[1] for n in cfg.volatility_windows}
 
-def add_rolling_return_moments(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    sums = df.select("*", *moment_sum_columns(cfg))
-    return sums.select("*", *rolling_return_moments_columns(cfg)).drop(*moment_sum_names(cfg))
 
+def regime_inputs(block: Block, cfg: FeatureConfig) -> Block:
+    """``_vol`` and ``_trend``: rolling std and mean of ``log_return`` over the regime window."""
+    trend, vol = rolling_mean_std(block["log_return"], cfg.regime_window, _first(block))
+    return {"_vol": vol, "_trend": trend}
 
-def rolling_volume_stats_columns(cfg: FeatureConfig) -> list[Column]:
-    """Rolling mean and sample std of volume (window part of :func:`add_rolling_volume_stats`)."""
-    w = _w(cfg)
-    v = F.col("volume").cast("double")
-    cols = []
-    for n in cfg.rolling_windows:
-        fr = trailing(w, n)
-        cols += [
-            full_rows(F.avg(v), v, fr, n).alias(f"volume_mean_{n}"),
-            full_rows(F.stddev_samp(v), v, fr, n).alias(f"volume_std_{n}"),
-        ]
-    return cols
 
+def regime_ranges(block: Block, cfg: FeatureConfig) -> Block:
+    """The regime inputs with the low and high quantile of their last ``regime_window`` values.
 
-def volume_zscore_columns(cfg: FeatureConfig) -> list[Column]:
-    v = F.col("volume").cast("double")
-    return [
-        div(v - F.col(f"volume_mean_{n}"), F.nullif(F.col(f"volume_std_{n}"), F.lit(0.0))).alias(f"volume_zscore_{n}")
-        for n in cfg.rolling_windows
-    ]
+    The quantiles interpolate linearly. The sorted window behind them takes one
+    value in and one out per bar.
+    """
+    out = regime_inputs(block, cfg)
+    for name in list(out):
+        window = pd.Series(out[name]).rolling(cfg.regime_window)
+        for end, q in zip(("low", "high"), cfg.regime_quantiles):
+            out[f"{name}_{end}"] = window.quantile(q).to_numpy()
+    return out
 
 
-def add_rolling_volume_stats(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Rolling mean, sample std and z-score of volume (z-score NULL when the std is 0)."""
-    return df.select("*", *rolling_volume_stats_columns(cfg)).select("*", *volume_zscore_columns(cfg))
+ROLLING = (price_stats, return_stats, return_moments, volume_stats, return_volatility, regime_ranges)
 
 
-def realized_volatility_columns(cfg: FeatureConfig) -> list[Column]:
-    """``volatility_n``: rolling sample std of ``log_return`` (not annualised)."""
-    w = _w(cfg)
-    lr = F.col("log_return")
-    return [full_rows(F.stddev_samp(lr), lr, trailing(w, n), n).alias(f"volatility_{n}") for n in cfg.volatility_windows]
+def with_block_values(
+    prepared: DataFrame, cfg: FeatureConfig, parts: Sequence[Callable[[Block, FeatureConfig], Block]], emas_of: DataFrame | None = None
+) -> DataFrame:
+    """The prepared rows with the columns that ``parts`` compute from each block's arrays.
 
+    All parts share one pass over a block, in Arrow tables: other columns go
+    through untouched. NaN becomes NULL. With ``emas_of``, prepared rows with
+    the closes, the exponential averages are added too (NULL on halo copies).
+    """
+    ship_package()
+    read = [c for c in BLOCK_INPUTS if c in prepared.columns]
+    names = [name for part in parts for name in part(dict.fromkeys(read, np.empty(0)), cfg)]
+    spans = (cfg.ema_fast_span, cfg.ema_slow_span, cfg.macd_signal_span)
 
-def add_realized_volatility(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    return df.select("*", *realized_volatility_columns(cfg))
+    def run(rows: pa.Table, start: pa.Table | None = None) -> pa.Table:
+        rows = rows.sort_by(IDX)
+        block = {c: rows[c].to_numpy().astype("float64") for c in read}
+        found: Block = {}
+        for part in parts:
+            found |= part(block, cfg)
+        if start is not None:
+            core = rows[CORE].to_numpy().astype(bool)
+            values = np.full((len(core), len(EMA_COLUMNS)), np.nan)
+            if core.any():
+                values[core] = _averages(block["close"][core], spans, np.array(start["start"][0].as_py(), "float64"))
+            found |= dict(zip(EMA_COLUMNS, values.T))
+        for name, values in found.items():
+            rows = rows.append_column(name, pa.array(values, from_pandas=True))
+        return rows
+
+    added = names if emas_of is None else names + EMA_COLUMNS
+    schema = T.StructType([*prepared.schema.fields, *[T.StructField(c, T.DoubleType()) for c in added]])
+    blocks = prepared.groupBy(cfg.key, BLOCK)
+    if emas_of is None:
+        return blocks.applyInArrow(lambda rows: run(rows), schema)
+    starts = _block_starts(emas_of, cfg).groupBy(cfg.key, BLOCK)
+    return blocks.cogroup(starts).applyInArrow(lambda rows, start: run(rows, start), schema)
 
 
 def true_range(w) -> Column:
@@ -428,63 +393,22 @@ def session_columns() -> list[Column]:
     ]
 
 
-def regime_input_columns(cfg: FeatureConfig) -> list[Column]:
-    """``_vol`` and ``_trend``: rolling std and mean of ``log_return`` over the regime window."""
+def approximate_ranges(df: DataFrame, cfg: FeatureConfig, accuracy: int) -> DataFrame:
+    """``_vol`` with its low and high rolling quantile by ``percentile_approx`` (needs :func:`regime_inputs`)."""
     n = cfg.regime_window
-    lr = F.col("log_return")
     fr = trailing(_w(cfg), n)
-    return [
-        full_rows(F.stddev_samp(lr), lr, fr, n).alias("_vol"),
-        full_rows(F.avg(lr), lr, fr, n).alias("_trend"),
-    ]
-
-
-def add_regime_inputs(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    return df.select("*", *regime_input_columns(cfg))
+    both = full_rows(F.percentile_approx("_vol", list(cfg.regime_quantiles), accuracy), F.col("_vol"), fr, n)
+    return df.withColumn("_both", both).select("*", F.col("_both")[0].alias("_vol_low"), F.col("_both")[1].alias("_vol_high")).drop("_both")
 
 
-def regime_quantile_columns(cfg: FeatureConfig, exact: bool = True, accuracy: int = 10_000) -> list[Column]:
-    """Low and high rolling quantiles of ``_vol`` and ``_trend`` over the last ``regime_window`` values.
+def regime(v: str) -> Column:
+    """Class of ``v`` (``_vol`` or ``_trend``): 0 below its low quantile, 2 above its high one, else 1.
 
-    The quantiles interpolate linearly and are NULL unless all values are
-    present. ``exact=False`` uses ``percentile_approx`` for very long series.
+    A NULL anywhere gives class 1. Comparisons use values rounded to 12
+    significant digits so ties are stable.
     """
-    n = cfg.regime_window
-    lo_q, hi_q = cfg.regime_quantiles
-    fr = trailing(_w(cfg), n)
-
-    def both(c: str) -> Column:
-        quantiles = F.percentile(c, [lo_q, hi_q]) if exact else F.percentile_approx(c, [lo_q, hi_q], accuracy)
-        return full_rows(quantiles, F.col(c), fr, n)
-
-    return [both("_vol").alias("_vol_range"), both("_trend").alias("_trend_range")]
-
-
-def regime_columns() -> list[Column]:
-    """``vol_regime`` and ``trend_regime`` from the regime inputs and their quantiles.
-
-    0 below the low quantile, 2 above the high one, else 1; a NULL anywhere
-    gives class 1. Comparisons use values rounded to 12 significant digits so
-    ties are stable.
-    """
-
-    def regime(v: str) -> Column:
-        rv, rlo, rhi = (round_sig(c, 12) for c in (F.col(v), F.col(f"{v}_range")[0], F.col(f"{v}_range")[1]))
-        return F.when(rv < rlo, F.lit(0)).when(rv > rhi, F.lit(2)).otherwise(F.lit(1)).cast("int")
-
-    return [
-        regime("_vol").alias("vol_regime"),
-        regime("_trend").alias("trend_regime"),
-    ]
-
-
-REGIME_QUANTILES = ["_vol_range", "_trend_range"]
-
-
-def add_regimes(df: DataFrame, cfg: FeatureConfig, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """``vol_regime`` and ``trend_regime`` (needs :func:`add_regime_inputs`)."""
-    with_q = df.select("*", *regime_quantile_columns(cfg, exact, accuracy))
-    return with_q.select("*", *regime_columns()).drop(*REGIME_QUANTILES)
+    rv, low, high = (round_sig(F.col(c), 12) for c in (v, f"{v}_low", f"{v}_high"))
+    return F.when(rv < low, F.lit(0)).when(rv > high, F.lit(2)).otherwise(F.lit(1)).cast("int").alias(f"{v[1:]}_regime")
 
 
 def price_action_base_columns(cfg: FeatureConfig) -> list[Column]:
@@ -608,28 +532,6 @@ def _block_starts(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
     return blocks.groupBy(key).applyInPandas(starts, T.StructType(keys.fields + [T.StructField("start", numbers)]))
 
 
-def with_ema_columns(prepared: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """The prepared rows with the EMA family added (NULL on halo copies).
-
-    Every value depends on all earlier bars of the series, whatever the block
-    size. A bar without a close repeats the averages before it.
-    """
-    ship_package()
-    spans = (cfg.ema_fast_span, cfg.ema_slow_span, cfg.macd_signal_span)
-
-    def run(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(IDX, kind="stable", ignore_index=True)
-        core = rows[CORE].to_numpy(bool)
-        values = np.full((len(rows), len(EMA_COLUMNS)), np.nan)
-        if core.any():
-            values[core] = _averages(rows["close"].to_numpy("float64")[core], spans, start["start"].iloc[0])
-        return pd.concat([rows, pd.DataFrame(values, columns=EMA_COLUMNS)], axis=1)
-
-    schema = T.StructType([*prepared.schema.fields, *[T.StructField(c, T.DoubleType()) for c in EMA_COLUMNS]])
-    starts = _block_starts(prepared, cfg).groupBy(cfg.key, BLOCK)
-    return prepared.groupBy(cfg.key, BLOCK).cogroup(starts).applyInPandas(run, schema)
-
-
 def trend_direction(fast: Column, slow: Column) -> Column:
     """1, -1 or 0 as the fast average is above, below or equal to the slow one (10 significant digits)."""
     f, s = round_sig(fast, 10), round_sig(slow, 10)
@@ -707,43 +609,31 @@ def wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), with_em
 
     Output: ``symbol, timestamp`` and :func:`feature_columns` in order.
 
-    The window features run in three window levels, grouped by what they read:
-    the bars themselves; the returns and true range of level one; the
-    rolling values of level two. Each level is one window operator over
-    ``(symbol, block)``; the exponential averages run first, per block in the
-    same partitioning, so the whole table takes the one shuffle of
-    :func:`prepare`.
+    Lags, ranges and channels are window functions in three levels, grouped by
+    what they read. The rolling statistics and exponential averages follow in
+    one pass over each block. Everything keeps the partitioning by
+    ``(symbol, block)`` of :func:`prepare`, the one shuffle of wide rows.
     """
     levels = [f"{s}_close" for s in macro]
     p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume", *levels), cfg)
-    if with_emas:
-        p = with_ema_columns(p, cfg)
-    if macro:
-        p = add_macro_correlation(p, cfg, macro)
-    level1 = p.select(
+    level1 = (add_macro_correlation(p, cfg, macro) if macro else p).select(
         "*",
         *returns_columns(cfg),
         true_range(_w(cfg)).alias("true_range"),
         *horizon_returns_columns(cfg),
-        *rolling_price_stats_columns(cfg),
-        *rolling_volume_stats_columns(cfg),
         *price_action_base_columns(cfg),
         parkinson_column(cfg),
-    ).select("*", *candle_shape_columns(), *calendar_columns(), *session_columns(), *volume_zscore_columns(cfg), *price_action_columns())
+    )
     level2 = level1.select(
         "*",
-        *rolling_return_stats_columns(cfg),
-        *moment_sum_columns(cfg),
-        *realized_volatility_columns(cfg),
         atr_column(cfg),
         atr_column(cfg, window=cfg.strong_atr_window, name="_atr_strong"),
         *lags_columns(cfg),
-        *regime_input_columns(cfg),
-    ).select("*", *return_zscore_columns(cfg), *rolling_return_moments_columns(cfg)).drop(*moment_sum_names(cfg))
-    level3 = level2.select("*", *regime_quantile_columns(cfg), strong_atr_mean_column(cfg)).select(
-        "*", *regime_columns(), *strong_breakout_columns()
     )
-    f = level3
+    level3 = level2.select("*", strong_atr_mean_column(cfg))
+    f = with_block_values(level3, cfg, ROLLING, emas_of=p if with_emas else None)
+    f = f.select("*", *candle_shape_columns(), *calendar_columns(), *session_columns(), *price_action_columns(), regime("_vol"), regime("_trend"))
+    f = f.select("*", *strong_breakout_columns())
     if with_emas:
         f = f.withColumn("trend_dir", trend_direction(F.col("ema_fast"), F.col("ema_slow")))
     cols = [c for c in feature_columns(cfg) if with_emas or c not in EMA_COLUMNS + ["trend_dir"]]
@@ -786,13 +676,17 @@ def kept_wide_features(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), ma
 # Single-group entry points (each runs only the windows it needs)
 
 
-def _single(bars: DataFrame, cfg: FeatureConfig, steps: Sequence[Callable[[DataFrame, FeatureConfig], DataFrame]], out: Sequence[str], before: int | None = None) -> DataFrame:
+def _single(bars: DataFrame, cfg: FeatureConfig, steps: Sequence[Callable[[DataFrame, FeatureConfig], DataFrame]], out: Sequence[str | Column], before: int | None = None) -> DataFrame:
     p = prepare(bars.select(cfg.key, "timestamp", "open", "high", "low", "close", "volume"), cfg, before=before)
     for step in steps:
         p = step(p, cfg)
     return core_rows(p).select(cfg.key, "timestamp", *out)
 
 
+def _rolling(part: Callable[[Block, FeatureConfig], Block]) -> Callable[[DataFrame, FeatureConfig], DataFrame]:
+    return lambda df, cfg: with_block_values(df, cfg, [part])
+
+
 def returns(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     return _single(bars, cfg, [add_returns], ["return", "log_return"], before=1)
 
@@ -806,27 +700,27 @@ def candle_shape(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataF
 
 
 def rolling_price_stats(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    return _single(bars, cfg, [add_rolling_price_stats], rolling_price_columns(cfg), before=max(cfg.rolling_windows))
+    return _single(bars, cfg, [_rolling(price_stats)], rolling_price_columns(cfg), before=max(cfg.rolling_windows))
 
 
 def rolling_return_stats(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     out = [c for n in cfg.rolling_windows for c in (f"return_mean_{n}", f"return_std_{n}", f"return_zscore_{n}")]
-    return _single(bars, cfg, [add_returns, add_rolling_return_stats], out, before=max(cfg.rolling_windows) + 1)
+    return _single(bars, cfg, [add_returns, _rolling(return_stats)], out, before=max(cfg.rolling_windows) + 1)
 
 
 def rolling_return_moments(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     out = [c for n in cfg.rolling_windows for c in (f"return_skew_{n}", f"return_kurt_{n}")]
-    return _single(bars, cfg, [add_returns, add_rolling_return_moments], out, before=max(cfg.rolling_windows) + 1)
+    return _single(bars, cfg, [add_returns, _rolling(return_moments)], out, before=max(cfg.rolling_windows) + 1)
 
 
 def rolling_volume_stats(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     out = [c for n in cfg.rolling_windows for c in (f"volume_mean_{n}", f"volume_std_{n}", f"volume_zscore_{n}")]
-    return _single(bars, cfg, [add_rolling_volume_stats], out, before=max(cfg.rolling_windows))
+    return _single(bars, cfg, [_rolling(volume_stats)], out, before=max(cfg.rolling_windows))
 
 
 def realized_volatility(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     out = [f"volatility_{n}" for n in cfg.volatility_windows]
-    return _single(bars, cfg, [add_returns, add_realized_volatility], out, before=max(cfg.volatility_windows) + 1)
+    return _single(bars, cfg, [add_returns, _rolling(return_volatility)], out, before=max(cfg.volatility_windows) + 1)
 
 
 def average_true_range(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -862,32 +756,27 @@ def session_flags(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> Data
     return bars.select(cfg.key, "timestamp", *session_columns())
 
 
-def _regime_steps(exact: bool):
-    def regimes(df: DataFrame, cfg: FeatureConfig) -> DataFrame:
-        return add_regimes(df, cfg, exact=exact)
-
-    return [add_returns, add_regime_inputs, regimes]
+def _regime(bars: DataFrame, cfg: FeatureConfig, value: str) -> DataFrame:
+    return _single(bars, cfg, [add_returns, _rolling(regime_ranges)], [regime(value)], before=2 * cfg.regime_window - 1)
 
 
 def volatility_regime(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    return _single(bars, cfg, _regime_steps(True), ["vol_regime"], before=2 * cfg.regime_window - 1)
+    return _regime(bars, cfg, "_vol")
 
 
 def trend_regime(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    return _single(bars, cfg, _regime_steps(True), ["trend_regime"], before=2 * cfg.regime_window - 1)
+    return _regime(bars, cfg, "_trend")
 
 
 def approx_volatility_regime(bars: DataFrame, cfg: FeatureConfig = FeatureConfig(), accuracy: int = 10_000) -> DataFrame:
     """``vol_regime`` with ``percentile_approx`` quantiles (rank error well under one position of 100)."""
-
-    def regimes(df: DataFrame, c: FeatureConfig) -> DataFrame:
-        return add_regimes(df, c, exact=False, accuracy=accuracy)
-
-    return _single(bars, cfg, [add_returns, add_regime_inputs, regimes], ["vol_regime"], before=2 * cfg.regime_window - 1)
+    steps = [add_returns, _rolling(regime_inputs), lambda df, c: approximate_ranges(df, c, accuracy)]
+    return _single(bars, cfg, steps, [regime("_vol")], before=2 * cfg.regime_window - 1)
 
 
 def _with_emas(bars: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    return core_rows(with_ema_columns(prepare(bars.select(cfg.key, "timestamp", "close"), cfg, before=0), cfg))
+    p = prepare(bars.select(cfg.key, "timestamp", "close"), cfg, before=0)
+    return core_rows(with_block_values(p, cfg, [], emas_of=p))
 
 
 def ema(bars: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:

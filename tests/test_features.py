@@ -49,6 +49,13 @@ def rolling(x: np.ndarray, n: int, fn) -> np.ndarray:
     return out
 
 
+def regime(x: np.ndarray) -> list[int]:
+    """0 below the low quantile of the last 100 values, 2 above the high one, else 1."""
+    low, high = (rolling(x, 100, lambda w, q=q: quantile7(w, q)) for q in (0.2, 0.8))
+    known = ~(np.isnan(x) | np.isnan(low) | np.isnan(high))
+    return [(0 if sig(v, 12) < sig(a, 12) else 2 if sig(v, 12) > sig(b, 12) else 1) if k else 1 for v, a, b, k in zip(x, low, high, known)]
+
+
 def skew_g1(w: np.ndarray) -> float:
     n = len(w)
     if np.all(w == w[0]):
@@ -113,15 +120,8 @@ def expected(pdf: pd.DataFrame) -> pd.DataFrame:
             e[f"return_lag_{k}"] = np.r_[np.full(k, np.nan), r[:-k]]
             e[f"volume_lag_{k}"] = np.r_[np.full(k, np.nan), v[:-k]]
         vol100 = rolling(lr, 100, lambda w: np.std(w, ddof=1))
-        lo_q = rolling(vol100, 100, lambda w: quantile7(w, 0.2))
-        hi_q = rolling(vol100, 100, lambda w: quantile7(w, 0.8))
-        reg = []
-        for a, b, q in zip(vol100, lo_q, hi_q):
-            if np.isnan(a) or np.isnan(b) or np.isnan(q):
-                reg.append(1)
-            else:
-                reg.append(0 if sig(a, 12) < sig(b, 12) else 2 if sig(a, 12) > sig(q, 12) else 1)
-        e["vol_regime"] = reg
+        e["vol_regime"] = regime(vol100)
+        e["trend_regime"] = regime(rolling(lr, 100, np.mean))
         low2, high2 = np.r_[np.nan, np.nan, l[:-2]], np.r_[np.nan, np.nan, h[:-2]]
         with np.errstate(invalid="ignore"):
             e["bull_fvg"] = ((low2 > h) & (c > o)).astype(int)
@@ -151,7 +151,7 @@ COMPARED = [
     "return", "log_return", "rolling_mean_5", "rolling_std_20", "rolling_max_100", "return_mean_20",
     "return_std_100", "return_zscore_5", "return_zscore_100", "return_skew_5", "return_skew_100",
     "return_kurt_5", "return_kurt_20", "volume_mean_20", "volume_zscore_5", "volatility_10", "atr",
-    "parkinson_vol", "return_lag_1", "return_lag_30", "volume_lag_7", "vol_regime", "bull_fvg", "bear_fvg",
+    "parkinson_vol", "return_lag_1", "return_lag_30", "volume_lag_7", "vol_regime", "trend_regime", "bull_fvg", "bear_fvg",
     "donchian_high", "donchian_low", "breakout_up", "breakout_down", "strong_break_up",
     "ema_fast", "ema_slow", "macd_signal", "trend_dir",
 ]
