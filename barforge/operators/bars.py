@@ -233,15 +233,6 @@ def validate_bars(df: DataFrame, keys: Sequence[str] = ("symbol",), required: Se
     )
 
 
-def assert_valid_bars(df: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Like :func:`validate_bars`, and also raise when any timestamp is NULL."""
-    report = validate_bars(df, keys)
-    bad = report.filter(F.col("null_timestamps") > 0).limit(1).count()
-    if bad:
-        raise BarValidationError("NULL timestamps found")
-    return report
-
-
 TIMEFRAMES = ("M15", "H1", "H4", "D1")
 
 

@@ -167,14 +167,22 @@ TARGET_COLUMNS = ["future_return", "future_log_return", "label", "sample_weight"
 
 
 def label_rows(kept: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataFrame:
-    """Label kept feature rows: the input columns plus targets, weight and ``row_index``.
+    """Kept feature rows with their :func:`label_targets`."""
+    return with_targets(kept, label_targets(kept, cfg), cfg.key)
+
+
+def with_targets(kept: DataFrame, targets: DataFrame, key: str = "symbol") -> DataFrame:
+    """The kept rows that have targets, with these and ``row_index``."""
+    return kept.join(targets, [key, "timestamp"])
+
+
+def label_targets(kept: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataFrame:
+    """``symbol, timestamp, row_index``, targets and weight of kept feature rows.
 
     The last ``horizon`` rows of each symbol, which have no future close, are
     dropped. ``row_index`` numbers the remaining rows from 0 in time order (the
     dropped rows are the last ones, so the numbering is unchanged by the drop).
-
-    The targets are computed on the few columns they read and joined back on
-    ``(symbol, timestamp)``, so the wide feature rows are shuffled once.
+    Only the few columns that targets depend on are read.
     """
     k = [cfg.key, "timestamp"]
     needed = ["close", "bull_fvg", "bear_fvg", "breakout_up", "breakout_down"]
@@ -183,8 +191,7 @@ def label_rows(kept: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataFrame:
     if cfg.use_context and cfg.macro_column:
         needed.append(cfg.macro_column)
     narrow = kept.select(*k, *[c for c in dict.fromkeys(needed) if c in kept.columns])
-    targets = _targets(narrow, cfg).select(*k, IDX, *TARGET_COLUMNS)
-    return kept.join(targets, on=k, how="inner").withColumnRenamed(IDX, "row_index")
+    return _targets(narrow, cfg).select(*k, F.col(IDX).alias("row_index"), *TARGET_COLUMNS)
 
 
 def _targets(kept: DataFrame, cfg: LabelConfig) -> DataFrame:
@@ -225,10 +232,6 @@ def row_index(labelled: DataFrame, key: str = "symbol") -> DataFrame:
     return join_small(labelled.select(key, "timestamp", "row_index"), n, [key])
 
 
-def select_labels(labelled: DataFrame, key: str = "symbol") -> Sequence[str]:
-    return [key, "timestamp", *TARGET_COLUMNS]
-
-
 def compare_settings(rows: DataFrame, horizons: Sequence[int], thresholds: Sequence[float], cost: float, cfg: LabelConfig = LabelConfig()) -> DataFrame:
     """Label shares for every pair of a horizon and a threshold, and how often the move exceeds ``cost``.
 

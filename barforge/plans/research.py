@@ -11,14 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barforge.operators import evaluation as E
 from barforge.operators import features as FE
 from barforge.operators import labels as L
 from barforge.operators import splits as S
 from barforge.plans.load import LoadConfig, build_bars
-from barforge.session import cut_lineage
+from barforge.session import cut_lineage, fresh_path
 from barforge.sources.archive import read_day_files
 from barforge.sources.candles import read_candles, read_instruments
 from barforge.sources.history import read_history
@@ -86,14 +85,16 @@ def kept_features(bar_table: DataFrame, cfg: ResearchConfig = ResearchConfig())
     return FE.kept_wide_features(bar_table, cfg.features)
 
 
-def labelled(bar_table: DataFrame, cfg: ResearchConfig = ResearchConfig(), materialise: bool = True) -> DataFrame:
-    """Kept feature rows with targets, sample weight and ``row_index`` (checkpointed).
+def labelled(bar_table: DataFrame, cfg: ResearchConfig = ResearchConfig()) -> DataFrame:
+    """Kept feature rows with targets, sample weight and ``row_index``.
 
-    The kept feature table is materialised first: numbering its rows reads it
-    twice (per-day counts and the rows themselves).
+    The wide feature table is stored once, as Parquet, and the few target columns
+    beside it. A reader joins the two and reads only the columns that it uses.
     """
-    out = L.label_rows(cut_lineage(kept_features(bar_table, cfg)), cfg.labels)
-    return cut_lineage(out) if materialise else out
+    path = fresh_path(bar_table.sparkSession, "kept-features")
+    kept_features(bar_table, cfg).write.parquet(path)
+    kept = bar_table.sparkSession.read.parquet(path)
+    return L.with_targets(kept, cut_lineage(L.label_targets(kept, cfg.labels)), cfg.labels.key)
 
 
 def folds(labelled_rows: DataFrame, cfg: ResearchConfig = ResearchConfig()) -> DataFrame:
@@ -105,25 +106,5 @@ def feature_names(cfg: ResearchConfig = ResearchConfig()) -> list[str]:
     return FE.feature_columns(cfg.features)
 
 
-def label_columns(labelled_rows: DataFrame, cfg: ResearchConfig = ResearchConfig()) -> DataFrame:
-    return labelled_rows.select("symbol", "timestamp", *L.TARGET_COLUMNS)
-
-
-def wide_labelled(labelled_rows: DataFrame, cfg: ResearchConfig = ResearchConfig()) -> DataFrame:
-    """The labelled table in wide form: keys, the 220 features in order, then the targets."""
-    return labelled_rows.select("symbol", "timestamp", *feature_names(cfg), *L.TARGET_COLUMNS)
-
-
 def rule_predictions(labelled_rows: DataFrame, cfg: ResearchConfig = ResearchConfig()) -> DataFrame:
     return E.rule_predictions(labelled_rows, folds(labelled_rows, cfg))
-
-
-def net_with_rows(preds: DataFrame, cfg: ResearchConfig = ResearchConfig()) -> DataFrame:
-    return E.net_returns(preds, cfg.evaluation)
-
-
-def distinct_symbols(df: DataFrame) -> DataFrame:
-    return df.select("symbol").distinct()
-
-
-__all__ = ["Tables", "ResearchConfig", "bars", "labelled", "folds", "F"]

@@ -7,7 +7,6 @@ folder is only chosen here when the setting is absent (local runs and tests).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,15 +69,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -95,10 +85,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", str(os.cpu_count() or 8)))
-
-
 def ship_package() -> None:
     """Send this package's functions to Python workers by value.
 
