@@ -196,6 +196,26 @@ def test_feature_table_has_220_columns_in_order(spark_wide):
     assert cols[-2:] == ["strong_break_up", "strong_break_down"]
 
 
+def test_only_the_features_asked_for_leave_the_pass(spark, bars_pdf, spark_wide):
+    bars = spark.createDataFrame(bars_pdf)
+    asked = ["close", "trend_dir", "breakout_up", "hour"]
+    got = FE.kept_wide_features(bars, FE.FeatureConfig(block_rows=1000), columns=asked)
+    assert got.columns == ["symbol", "timestamp", *asked]
+    passes = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "breakout_up" in passes and "return_lag_30" not in passes
+    numbers = spark_wide[FE.feature_columns()].apply(pd.to_numeric).to_numpy(dtype=float)
+    want = spark_wide[np.isfinite(numbers).all(axis=1)]
+    assert 0 < len(want) < len(spark_wide)
+    _compare(got.toPandas(), want, asked)
+
+
+def test_single_features_equal_those_of_the_table(spark, bars_pdf, spark_wide):
+    bars, cfg = spark.createDataFrame(bars_pdf), FE.FeatureConfig(block_rows=1000)
+    for single in (FE.horizon_returns, FE.candle_shape, FE.volatility_regime, FE.trend_regime, FE.strong_breakout, FE.order_blocks):
+        found = single(bars, cfg).toPandas()
+        _compare(found, spark_wide, [c for c in found.columns if c not in ("symbol", "timestamp")])
+
+
 def test_blocked_windows_equal_plain(spark, bars_pdf):
     bars = spark.createDataFrame(bars_pdf)
     cfg_small = FE.FeatureConfig(block_rows=230)
