@@ -15,6 +15,8 @@ import pandas as pd
 import pytest
 
 from barforge.operators import features as FE
+from barforge.operators import labels as L
+from barforge.plans import research as R
 
 N = 420
 
@@ -209,6 +211,17 @@ def test_only_the_features_asked_for_leave_the_pass(spark, bars_pdf, spark_wide)
     _compare(got.toPandas(), want, asked)
 
 
+def test_labelled_rows_store_only_what_their_reader_needs(spark, bars_pdf):
+    bars, cfg = spark.createDataFrame(bars_pdf), R.ResearchConfig()
+    lab = R.labelled(bars, cfg, ["return"])
+    assert lab.columns == ["symbol", "timestamp", "return", "row_index", *L.TARGET_COLUMNS]
+    want = L.label_rows(FE.kept_wide_features(bars, cfg.features), cfg.labels).toPandas()
+    whole = R.with_features(bars, lab, cfg)
+    assert whole.columns == ["symbol", "timestamp", *FE.feature_columns(), "row_index", *L.TARGET_COLUMNS]
+    _compare(lab.toPandas(), want, ["return", "row_index", *L.TARGET_COLUMNS])
+    _compare(whole.toPandas(), want, list(whole.columns[2:]))
+
+
 def test_single_features_equal_those_of_the_table(spark, bars_pdf, spark_wide):
     bars, cfg = spark.createDataFrame(bars_pdf), FE.FeatureConfig(block_rows=1000)
     for single in (FE.horizon_returns, FE.candle_shape, FE.volatility_regime, FE.trend_regime, FE.strong_breakout, FE.order_blocks):
