@@ -7,6 +7,7 @@ import lzma
 import struct
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from barforge.operators import bars as B
 from barforge.plans.load import within_years
@@ -176,3 +177,31 @@ def test_years_of_the_load(spark):
     assert within_years(candles, files, 2006)[1].count() == 3
     with pytest.raises(ValueError):
         within_years(candles, files, 2006, 2005)
+
+
+@pytest.mark.parametrize("method", ["ffill", "bfill", "none"])
+def test_gaps_of_all_lengths_are_filled(spark, method):
+    """Gaps within a week, over several weeks and longer than one generated part; NULL prices, bars off the grid and rows without a symbol."""
+    bars = {("A", 0): 1.0, ("A", 1): None, ("A", 4): 2.0, ("A", 7000): 3.0, ("A", 7001): None, ("A", 30_000): 4.0, ("B", 5): None, ("B", 8): 9.0, ("C", 3): 7.0}
+    start = dt.datetime(2024, 1, 3, 0, 5)
+    rows = [(s, start + dt.timedelta(minutes=5 * k), p, p, p, p, 10) for (s, k), p in bars.items()]
+    odd = [("A", start + dt.timedelta(minutes=7), 8.0, 8.0, 8.0, 8.0, 10), *((None, start + dt.timedelta(minutes=m), 5.0, 5.0, 5.0, 5.0, 10) for m in (0, 10))]
+    table = bars_df(spark, rows + odd)
+    found = sorted((r.symbol or "", (r.timestamp - start) // dt.timedelta(minutes=5), r.close, r.volume, r.is_filled) for r in B.fill_gaps(table, method).collect())
+
+    expected = [("", k, None, 0, 1) for k in range(3)]
+    for symbol in "ABC":
+        slots = sorted(k for s, k in bars if s == symbol)
+        run, price = [], None
+        for k in range(slots[0], slots[-1] + 1) if method != "bfill" else range(slots[-1], slots[0] - 1, -1):
+            own = bars.get((symbol, k))
+            price = own if own is not None or method == "none" else price
+            run.append((symbol, k, price, 10 if (symbol, k) in bars else 0, int((symbol, k) not in bars)))
+        expected += sorted(run, key=lambda r: r[1])
+    assert found == expected
+
+
+def test_archive_files_are_unpacked_by_all_tasks(spark):
+    files = spark.createDataFrame([(f"A/2024-01-{d:02}.bi5", None, 0, None) for d in range(1, 29)], A.DAY_FILE_SCHEMA).coalesce(1)
+    tasks = A.decode_records(files).select(spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
